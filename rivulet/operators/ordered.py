@@ -23,19 +23,26 @@ from pyspark.sql.window import Window
 _BLOCK = "_block"
 
 
-def prior_max(df: DataFrame, by: Sequence[str], order: str, value: str | Column, out: str,
+def prior_max(df: DataFrame, by: Sequence[str], order: str | Sequence[str], value: str | Column, out: str,
               block: Column, strict: bool = True) -> DataFrame:
-    """Add ``out``: the largest ``value`` among rows of the same ``by`` group whose
-    numeric ``order`` is strictly smaller (``strict``) or not larger.
+    """Add ``out``: the largest ``value`` among rows of the same ``by`` group that
+    come before the row in ``order``.
 
-    Rows with equal ``order`` never see each other when ``strict``.
+    With ``strict`` the order is one numeric column and rows with an equal
+    order value never see each other.  Otherwise ``order`` may be several
+    columns (unique within a group) and the row itself is included.
     """
+    order_cols = [order] if isinstance(order, str) else list(order)
     val = F.col(value) if isinstance(value, str) else value
     d = df.withColumn("_val", val).withColumn(_BLOCK, block)
     keys = [*by, _BLOCK]
-    w_in = Window.partitionBy(*keys).orderBy(F.col(order)).rangeBetween(
-        Window.unboundedPreceding, -1 if strict else 0
-    )
+    w_in = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order_cols])
+    if strict:
+        if len(order_cols) != 1:
+            raise ValueError("a strict prior_max needs one numeric order column")
+        w_in = w_in.rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        w_in = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = d.withColumn("_in", F.max("_val").over(w_in))
     blocks = d.groupBy(*keys).agg(F.max("_val").alias("_bmax"))
     w_b = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
