@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Python that runs on executors (senders, vectorised helpers) is shipped
+# with each task by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Word separators: space, tab and line breaks.  Everything else, including
 # punctuation, emoji and non-ASCII letters, belongs to a word.
 WORD_SEPARATORS = r"[ \t\n\r\f\x0B]+"

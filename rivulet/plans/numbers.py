@@ -178,3 +178,22 @@ def tick_sliding_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = buckets.select(F.col("window.start").alias("bucket_start"), "ticks", "total")
     out = sliding_sums_from_buckets(buckets, 5 * MICROS_PER_SECOND, 2, 10 * MICROS_PER_SECOND)
     return out.select("window_start", "window_end", "ticks", "total")
+
+
+RELAY_TOPIC = "number-results"
+
+
+def join_result_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the flagship results as JSON array records, read the topic back, write its lines.
+
+    The topic is consumed twice with the same checkpoint; the second run
+    finds nothing new, so every result appears as exactly one line.
+    """
+    from rivulet.sources.tables import work_dir
+    from rivulet.streaming.relay import consume_lines, relay
+
+    base = work_dir(spark, "relay")
+    topic_dir, out_dir, checkpoint = f"{base}/topic", f"{base}/lines", f"{base}/checkpoints/lines"
+    relay(spark, relay_lines(number_topic_join(spark, data_dir)), topic_dir, RELAY_TOPIC, out_dir, checkpoint)
+    consume_lines(spark, topic_dir, RELAY_TOPIC, out_dir, checkpoint)
+    return spark.read.text(out_dir).select(F.col("value").alias("line"))
