@@ -76,7 +76,7 @@ def forecast_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised weather type and hour: count, mean, min and max degrees."""
     f = decode_forecast(forecast_messages(spark, data_dir).where(
         F.col("exchange").isin("forecast-x", "forecast-fan")))
-    f = f.withColumn("weather", F.lower(F.trim(F.col("weather")))).where(
+    f = f.withColumn("weather", F.lower(F.btrim(F.col("weather"), F.lit(" \t\n\x0b\x0c\r")))).where(
         F.col("weather").isin(*WEATHER_TYPES) & F.col("degrees").isNotNull())
     d = F.col("degrees")
     return f.groupBy("weather", floor_time(F.col("published_at"), 3600).alias("hour_start")).agg(

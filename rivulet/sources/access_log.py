@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 LINE_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) (\S+)" ([0-9]+) ([0-9]+|-) '
-    r'"((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"$'
+    r'"((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"\z'
 )
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 FIELDS = ("client_ip", "ident", "auth_user", "time", "method", "target", "protocol", "status", "bytes",

@@ -29,9 +29,9 @@ def norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.9g}")
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
@@ -58,6 +58,23 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, [tuple(norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _key(v):
+    """Sort key that ignores float digits, so nearly equal rows line up."""
+    if isinstance(v, float):
+        return "f"
+    if isinstance(v, tuple):
+        return tuple(_key(x) for x in v)
+    return repr(v)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str:
     from collections import Counter
 
@@ -65,5 +82,9 @@ def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str
     only_a, only_b = a - b, b - a
     if not only_a and not only_b:
         return ""
-    return (f"{sum(only_a.values())} rows only in spark, e.g. {list(only_a)[:limit]}\n"
-            f"{sum(only_b.values())} rows only in duckdb, e.g. {list(only_b)[:limit]}")
+    xs = sorted(only_a.elements(), key=lambda r: (repr(_key(r)), repr(r)))
+    ys = sorted(only_b.elements(), key=lambda r: (repr(_key(r)), repr(r)))
+    if len(xs) == len(ys) and all(_close(x, y) for x, y in zip(xs, ys)):
+        return ""
+    return (f"{len(xs)} rows only in spark, e.g. {xs[:limit]}\n"
+            f"{len(ys)} rows only in duckdb, e.g. {ys[:limit]}")
