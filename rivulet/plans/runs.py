@@ -18,11 +18,12 @@ from rivulet.sources.tables import read_table, upsert_latest
 STATUSES = ("start", "success", "failure", "aborted")
 EVENT_COLUMNS = ["run_id", "job", "step", "status", "ts", "runner"]
 TRIGGERS = {"start": "onstart", "success": "onsuccess", "failure": "onfailure"}
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def normalise_events(raw: DataFrame) -> DataFrame:
     """Status trimmed and lower-cased, plus ``known`` (a status of start/success/failure/aborted)."""
-    e = raw.select(*EVENT_COLUMNS).withColumn("status", F.lower(F.trim(F.col("status"))))
+    e = raw.select(*EVENT_COLUMNS).withColumn("status", F.lower(F.btrim(F.col("status"), F.lit(WHITE_SPACE))))
     return e.withColumn("known", F.coalesce(F.col("status").isin(*STATUSES), F.lit(False)))
 
 
