@@ -21,11 +21,21 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_matches_reference_sql(spark, sf001, sql_file):
-    cols, got = rows_of_spark(job(sql_file.stem)(spark, sf001))
-    dcols, want = rows_of_duck(duck(sf001), sql_file.read_text())
+def check(spark, data_dir, sql_file):
+    cols, got = rows_of_spark(job(sql_file.stem)(spark, data_dir))
+    dcols, want = rows_of_duck(duck(data_dir), sql_file.read_text())
     assert cols == dcols
     assert len(got) > 0 or len(want) == 0
     problems = diff(got, want)
     assert not problems, problems
+
+
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
+def test_matches_reference_sql(spark, sf001, sql_file):
+    check(spark, sf001, sql_file)
+
+
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, sql_file):
+    """The same on the small tables full of nulls, repeated rows and repeated keys."""
+    check(spark, odd_dir, sql_file)
