@@ -1,21 +1,29 @@
 """Payload decoders that never throw.
 
-Each decoder returns a value column and a reason column; the reason is null
-exactly when the value is usable.  Jobs split rows on the reason, so that
-malformed input lands in a reject table instead of failing the job or being
-silently dropped.  JSON is parsed once into a VARIANT, which keeps the JSON
-type of every field (integer, fraction, string, null) so that ``"12"`` and
-``12.7`` can be told apart from ``12``.
+Each decoder adds one struct column holding the decoded value(s) and, where
+a payload can be rejected, a ``reason`` that is null exactly when the value
+is usable.  Jobs split rows on the reason, so malformed input lands in a
+reject table instead of failing the job or vanishing.
+
+JSON is parsed once into a VARIANT, which keeps the JSON type of every field
+(integer, fraction, string, null), so ``"12"`` and ``12.7`` are told apart
+from ``12``.  The steps are separate projections: the optimizer keeps a
+projection separate when merging it would repeat a costly expression, so the
+parse runs once per row while every step stays in generated code.  Filter on
+the result only above an aggregate that does not group by it (for example a
+dedupe that keeps ``first`` of it) or on a persisted batch: the optimizer
+pushes a filter through projections and grouping keys, where it would repeat
+the parse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_BLANKS = " \t\n\r"
-INT32_MIN = -(2**31)
-INT32_MAX = 2**31 - 1
+NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_T, _V = "__dec_text", "__dec_variant"
 
 
 def utf8_text(value: Column) -> Column:
@@ -28,78 +36,84 @@ def _json_type(variant: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
 
 
-def parse_json_object(text: Column) -> tuple[Column, Column]:
-    """Parse JSON text into a variant; returns (variant, is_object).
+def _parsed(df: DataFrame, value: str) -> DataFrame:
+    d = df.withColumn(_T, F.btrim(utf8_text(F.col(value)), F.lit(JSON_BLANKS)))
+    return d.withColumn(_V, F.try_parse_json(_T))
 
-    Surrounding JSON white space is ignored.  Text with anything after the
-    closing brace is not an object.
-    """
-    trimmed = F.btrim(text, F.lit(JSON_BLANKS))
-    variant = F.try_parse_json(trimmed)
-    is_object = F.startswith(F.schema_of_variant(variant), F.lit("OBJECT")) & F.endswith(
-        trimmed, F.lit("}")
+
+def _is_object() -> Column:
+    return F.coalesce(
+        F.startswith(F.schema_of_variant(F.col(_V)), F.lit("OBJECT")) & F.endswith(F.col(_T), F.lit("}")),
+        F.lit(False),
     )
-    return variant, F.coalesce(is_object, F.lit(False))
 
 
-def json_int_field(value: Column, field: str) -> tuple[Column, Column]:
-    """Decode ``{"field": <32-bit integer>}`` from a binary payload.
+def with_json_int(df: DataFrame, value: str, field: str, out: str) -> DataFrame:
+    """Add ``out`` = struct(number int, reason string) decoding ``{"field": <32-bit integer>}``.
 
-    Returns (number int, reason string).  The field name is matched exactly,
-    extra fields are allowed, and only JSON integers within the 32-bit signed
-    range are accepted.
+    The field name matches exactly, extra fields are allowed, and only JSON
+    integers within the 32-bit signed range are accepted.
     """
-    text = utf8_text(value)
-    variant, is_object = parse_json_object(text)
     path = f"$.{field}"
-    ftype = _json_type(variant, path)
-    number = F.try_variant_get(variant, path, "int")
+    d = _parsed(df, value)
+    d = d.withColumn("__dec_type", _json_type(F.col(_V), path)).withColumn(
+        "__dec_n", F.try_variant_get(F.col(_V), path, "int")).withColumn("__dec_obj", _is_object())
+    ftype, number = F.col("__dec_type"), F.col("__dec_n")
     reason = (
-        F.when(value.isNull(), F.lit("null payload"))
-        .when(F.btrim(text, F.lit(JSON_BLANKS)) == "", F.lit("empty payload"))
-        .when(variant.isNull(), F.lit("malformed json"))
-        .when(~is_object, F.lit("not a json object"))
+        F.when(F.col(value).isNull(), F.lit("null payload"))
+        .when(F.col(_T) == "", F.lit("empty payload"))
+        .when(F.col(_V).isNull(), F.lit("malformed json"))
+        .when(~F.col("__dec_obj"), F.lit("not a json object"))
         .when(ftype.isNull(), F.lit(f"missing field {field}"))
         .when(ftype == "VOID", F.lit(f"{field} is null"))
         .when(ftype != "BIGINT", F.lit(f"{field} is not a json integer"))
         .when(number.isNull(), F.lit(f"{field} outside the 32-bit range"))
     )
-    return F.when(reason.isNull(), number), reason
+    d = d.withColumn("__dec_reason", reason)
+    result = F.struct(F.when(F.col("__dec_reason").isNull(), number).alias("number"),
+                      F.col("__dec_reason").alias("reason"))
+    return d.withColumn(out, result).drop(_T, _V, "__dec_type", "__dec_n", "__dec_obj", "__dec_reason")
 
 
-def plain_int(value: Column) -> tuple[Column, Column]:
-    """Decode a plain-text integer body: an optional '-' then ASCII digits only.
+def with_plain_int(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out`` = struct(value int, reason string) for a plain-text integer body.
 
+    Valid: an optional '-' then ASCII digits only, within the 32-bit range.
     Leading zeros are allowed ('030' is 30); spaces, '+', fractions,
     exponents, non-ASCII digits and line breaks are not.
     """
-    text = utf8_text(value)
-    shaped = text.rlike(r"\A-?[0-9]+\z")
-    number = F.when(shaped, text.try_cast("int"))
+    d = df.withColumn(_T, utf8_text(F.col(value)))
+    d = d.withColumn("__dec_shaped", F.col(_T).rlike(r"\A-?[0-9]+\z"))
+    d = d.withColumn("__dec_n", F.when(F.col("__dec_shaped"), F.col(_T).try_cast("int")))
     reason = (
-        F.when(value.isNull(), F.lit("null body"))
-        .when(text == "", F.lit("empty body"))
-        .when(~shaped, F.lit("not a plain integer"))
-        .when(number.isNull(), F.lit("outside the 32-bit range"))
+        F.when(F.col(value).isNull(), F.lit("null body"))
+        .when(F.col(_T) == "", F.lit("empty body"))
+        .when(~F.col("__dec_shaped"), F.lit("not a plain integer"))
+        .when(F.col("__dec_n").isNull(), F.lit("outside the 32-bit range"))
     )
-    return F.when(reason.isNull(), number), reason
+    d = d.withColumn("__dec_reason", reason)
+    result = F.struct(F.when(F.col("__dec_reason").isNull(), F.col("__dec_n")).alias("value"),
+                      F.col("__dec_reason").alias("reason"))
+    return d.withColumn(out, result).drop(_T, "__dec_shaped", "__dec_n", "__dec_reason")
 
 
-NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
+def with_json_fields(df: DataFrame, value: str, out: str, strings: tuple[str, ...] = (),
+                     numbers: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``out`` = struct of typed fields of a JSON object payload.
 
-def json_string_field(variant: Column, is_object: Column, field: str) -> Column:
-    """A JSON string field as given; null when missing, null or of another type."""
-    path = f"$.{field}"
-    return F.when(
-        is_object & (_json_type(variant, path) == "STRING"),
-        F.try_variant_get(variant, path, "string"),
-    )
-
-
-def json_number_field(variant: Column, is_object: Column, field: str) -> Column:
-    """A JSON number field (integer or fraction) as a double; null otherwise."""
-    path = f"$.{field}"
-    ftype = _json_type(variant, path)
-    numeric = ftype.isin(*NUMERIC_VARIANT_TYPES) | F.startswith(ftype, F.lit("DECIMAL"))
-    return F.when(is_object & numeric, F.try_variant_get(variant, path, "double"))
+    A string field is kept only when it is a JSON string (as given); a number
+    field only when it is a JSON number, as a double.  Anything else, and any
+    payload that is not a JSON object, gives null.
+    """
+    d = _parsed(df, value).withColumn("__dec_obj", _is_object())
+    fields = []
+    for name in strings:
+        path = f"$.{name}"
+        ok = F.col("__dec_obj") & (_json_type(F.col(_V), path) == "STRING")
+        fields.append(F.when(ok, F.try_variant_get(F.col(_V), path, "string")).alias(name))
+    for name in numbers:
+        path = f"$.{name}"
+        ftype = _json_type(F.col(_V), path)
+        ok = F.col("__dec_obj") & (ftype.isin(*NUMERIC_VARIANT_TYPES) | F.startswith(ftype, F.lit("DECIMAL")))
+        fields.append(F.when(ok, F.try_variant_get(F.col(_V), path, "double")).alias(name))
+    return d.withColumn(out, F.struct(*fields)).drop(_T, _V, "__dec_obj")

@@ -1,0 +1,20 @@
+"""Expression helpers."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a variable.
+
+    Spark evaluates the expression ``body`` builds, not the variable, so a
+    costly expression referenced several times (a JSON parse, a regular
+    expression) would otherwise run once per reference, and filters do not
+    share repeated sub-expressions.  Binding it through a one-element
+    ``transform`` makes every reference read the same evaluated value.
+    """
+    return F.transform(F.array(value), body)[0]

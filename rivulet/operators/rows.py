@@ -25,6 +25,17 @@ def once_per(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Keep one of each group of identical rows.
+
+    For at-least-once exports whose repeats are exact copies: project to
+    the columns a job needs, then drop copies.  Planned as a hash aggregate
+    keyed by all columns, with a map-side partial step that drops repeats
+    within each task before the shuffle.
+    """
+    return df.distinct()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 

@@ -64,11 +64,18 @@ def window_join(left: DataFrame, right: DataFrame, size: str, on: Sequence[str]
     """Inner, many-to-many join of window results that fall in the same join window.
 
     Both sides get ``join_window`` (the window of ``size`` holding their own
-    window's last instant) and are joined on it plus ``on``.
+    window's last instant) and are joined on it plus ``on``.  The keys are
+    never null, so a null-safe equality gives the same pairs; it also keeps
+    the optimizer from pushing inferred not-null filters into each side, so
+    two sides computed from one aggregate share its shuffle.
     """
     lw = left.withColumn("join_window", holding_window(F.col(left_window), size))
     rw = right.withColumn("join_window", holding_window(F.col(right_window), size))
-    return lw.join(rw, ["join_window", *on], "inner")
+    keys = ["join_window", *on]
+    rw = rw.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in rw.columns])
+    cond = [lw[c].eqNullSafe(rw[f"_r_{c}"]) for c in keys]
+    joined = lw.join(rw, cond, "inner")
+    return joined.drop(*[f"_r_{c}" for c in keys])
 
 
 def sliding_sums_from_buckets(buckets: DataFrame, slide_micros: int, windows_per_bucket: int,

@@ -33,7 +33,15 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_access_lines(lines(spark, data_dir), "line")
+    """One row per (log_file, line_no) with the raw line and its parsed fields.
+
+    Lines are parsed before the dedupe aggregate, one regular-expression
+    match per input row, and the shuffle carries the typed fields; filters
+    on them run above the aggregate and never repeat the parse.
+    """
+    raw = parse_access_lines(read_table(spark, data_dir, "access_lines"), "line", "_p")
+    d = raw.groupBy("log_file", "line_no").agg(F.first("_p").alias("_p"), F.first("line").alias("line"))
+    return d.select("log_file", "line_no", "line", "_p.*")
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

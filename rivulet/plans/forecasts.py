@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
-from rivulet.functions.decode import json_number_field, json_string_field, parse_json_object, utf8_text
+from rivulet.functions.decode import with_json_fields
 from rivulet.functions.time import floor_time
 from rivulet.operators.routing import route, unrouted
 from rivulet.operators.rows import once_per
@@ -18,6 +18,12 @@ from rivulet.sources.queues import read_queue, write_queues
 from rivulet.sources.tables import read_table
 
 WEATHER_TYPES = ("sunny", "rainy", "snowy", "cloudy")
+
+
+def with_forecast_fields(df: DataFrame, out: str) -> DataFrame:
+    """Add struct ``out`` of ``weather`` (a JSON string) and ``degrees`` (a JSON number) of the body."""
+    return with_json_fields(df, "body", out, strings=("weather",), numbers=("degrees",))
+
 MESSAGE_SCHEMA = StructType([
     StructField("message_id", LongType()), StructField("exchange", StringType()),
     StructField("routing_key", StringType()), StructField("body", BinaryType()),
@@ -32,7 +38,15 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages(spark, data_dir).where(F.col("exchange") != "")
+    """Forecast messages (exchange other than ''), one per message_id, with ``weather`` and ``degrees``.
+
+    The body is decoded once per input row, before the dedupe aggregate and
+    before routing copies a message to several queues.
+    """
+    m = read_table(spark, data_dir, "queue_messages").where(F.col("exchange") != "")
+    firsts = [F.first(c).alias(c) for c in MESSAGE_SCHEMA.fieldNames() if c != "message_id"]
+    d = with_forecast_fields(m, "_f").groupBy("message_id").agg(F.first("_f").alias("_f"), *firsts)
+    return d.select("*", "_f.*").drop("_f")
 
 
 def bindings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +55,13 @@ def bindings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_forecast(df: DataFrame) -> DataFrame:
     """Add ``weather`` (a JSON string, as given) and ``degrees`` (a JSON number, as double)."""
-    variant, is_object = parse_json_object(utf8_text(F.col("body")))
-    return df.withColumn("weather", json_string_field(variant, is_object, "weather")).withColumn(
-        "degrees", json_number_field(variant, is_object, "degrees"))
+    return with_forecast_fields(df, "_f").select("*", "_f.*").drop("_f")
 
 
 def forecast_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per forecast and destination queue, decoded."""
     routed = route(forecast_messages(spark, data_dir), bindings(spark, data_dir), use_default_exchange=False)
-    return decode_forecast(routed).select("queue", "message_id", "sender", "published_at", "weather", "degrees")
+    return routed.select("queue", "message_id", "sender", "published_at", "weather", "degrees")
 
 
 def deliver_forecasts(spark: SparkSession, data_dir: str, queue_dir: str) -> DataFrame:
@@ -74,8 +86,7 @@ def forecast_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised weather type and hour: count, mean, min and max degrees."""
-    f = decode_forecast(forecast_messages(spark, data_dir).where(
-        F.col("exchange").isin("forecast-x", "forecast-fan")))
+    f = forecast_messages(spark, data_dir).where(F.col("exchange").isin("forecast-x", "forecast-fan"))
     f = f.withColumn("weather", F.lower(F.btrim(F.col("weather"), F.lit(" \t\n\x0b\x0c\r")))).where(
         F.col("weather").isin(*WEATHER_TYPES) & F.col("degrees").isNotNull())
     d = F.col("degrees")

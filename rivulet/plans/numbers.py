@@ -6,21 +6,26 @@ window start (salt 'a' for the left side, 'b' for the right), and join the
 sums that share a key inside a longer join window.  Sums are placed in the
 join window that holds the last instant of their own window.
 
-Scale notes: a longer window's sums are rolled up from the shorter window's
-sums instead of re-reading the raw rows, so every job makes one aggregate
-pass over its input; the joins then run on one row per window.
+Scale notes: every job makes one aggregate pass over its raw rows.  Where
+one window length divides the other, a short window lies in exactly one
+long window, so the join of their sums becomes a grouped or windowed sum
+over the short-window table (one row per window) instead of a second pass
+and a join.  Only the dual-time job, whose sides live on different clocks,
+joins two aggregates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from rivulet.functions.decode import json_int_field, utf8_text
+from rivulet.functions.decode import utf8_text, with_json_int
 from rivulet.functions.time import MICROS_PER_SECOND
 from rivulet.operators.ordered import prior_max, sequence_gaps
-from rivulet.operators.rows import keep_above, once_per
-from rivulet.operators.windows import (coarsen_sums, sliding_sums_from_buckets, tumbling_aggregate, tumbling_sum,
+from rivulet.functions.hashing import key_label, salted_bucket
+from rivulet.operators.rows import drop_copies, keep_above
+from rivulet.operators.windows import (holding_window, sliding_sums_from_buckets, tumbling_aggregate, tumbling_sum,
                                        window_join, window_key)
 from rivulet.sources.tables import read_table
 
@@ -30,10 +35,27 @@ THRESHOLD = 10
 
 # ---------------------------------------------------------------- topic numbers
 
-def decode_numbers(records: DataFrame) -> DataFrame:
-    """Add ``number`` (32-bit JSON integer of field 'number') and ``reason`` (null when valid)."""
-    number, reason = json_int_field(F.col("value"), "number")
-    return records.withColumn("number", number).withColumn("reason", reason)
+def valid_numbers(records: DataFrame) -> DataFrame:
+    """One row per (partition, offset): ``timestamp``, ``number`` and ``valid``.
+
+    The payload is decoded once per input row, before the dedupe, and the
+    shuffle carries only fixed-width values, so the dedupe is a hash
+    aggregate.  Filters on ``valid`` and ``number`` sit above that
+    aggregate, where the optimizer cannot push them back into the parse.
+    """
+    d = with_json_int(records, "value", "number", "d").select(
+        "partition", "offset", "timestamp", F.col("d.number").alias("number"),
+        F.col("d.reason").isNull().alias("valid"))
+    return d.groupBy("partition", "offset").agg(
+        F.first("timestamp").alias("timestamp"), F.first("number").alias("number"), F.first("valid").alias("valid"))
+
+
+def decoded_numbers(records: DataFrame) -> DataFrame:
+    """One row per (partition, offset) with ``value``, ``number`` and ``reason`` (null when valid)."""
+    d = with_json_int(records, "value", "number", "d")
+    d = d.groupBy("partition", "offset").agg(F.first("d").alias("d"), F.first("timestamp").alias("timestamp"),
+                                             F.first("value").alias("value"))
+    return d.select("partition", "offset", "timestamp", "value", "d.number", "d.reason")
 
 
 def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,23 +64,24 @@ def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_numbers(records: DataFrame) -> DataFrame:
     """Valid numbers above the threshold, one row per (partition, offset)."""
-    valid = decode_numbers(records).where(F.col("reason").isNull())
-    kept = keep_above(valid.select("partition", "offset", "timestamp", "number"), "number", THRESHOLD)
-    # repeats are exact copies, so filtering first is safe and shrinks the dedupe shuffle
-    return once_per(kept, ["partition", "offset"])
+    d = valid_numbers(records)
+    return keep_above(d.where("valid"), "number", THRESHOLD).select("timestamp", "number")
 
 
 def join_topic_sums(numbers: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """5 s sums (left, five keys) joined with the 10 s sums holding them (right)."""
+    """5 s sums (left, five keys) paired with the 10 s sum holding them (right) when keys match.
+
+    Every 5 s window lies in exactly one 10 s window, so the join of the two
+    sum tables is a window sum over the 5 s table partitioned by the 10 s
+    window: one pass over the raw rows, and no join at all.
+    """
     left = tumbling_sum(numbers, ts, "5 seconds", "number", out="sum_left")
-    right = coarsen_sums(left.withColumnRenamed("sum_left", "sum_right"), "10 seconds", out="sum_right")
-    left = left.withColumn("key", window_key(F.col("window"), "a", 5)).withColumnRenamed("window", "lwin")
-    right = right.withColumn("key", window_key(F.col("window"), "b", 5)).withColumnRenamed("window", "rwin")
-    j = window_join(left, right, "10 seconds", left_window="lwin", right_window="rwin")
-    return j.select(
-        F.col("join_window.start").alias("window_start"), F.col("lwin.start").alias("left_start"), "key",
-        "sum_left", "sum_right",
-    )
+    left = left.withColumn("rwin", holding_window(F.col("window"), "10 seconds"))
+    paired = left.withColumn("sum_right", F.sum("sum_left").over(Window.partitionBy("rwin")))
+    paired = paired.withColumn("key", window_key(F.col("window"), "a", 5)).where(
+        F.col("key") == window_key(F.col("rwin"), "b", 5))
+    return paired.select(F.col("rwin.start").alias("window_start"), F.col("window.start").alias("left_start"),
+                         "key", "sum_left", "sum_right")
 
 
 def number_topic_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +91,7 @@ def number_topic_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the number topic whose payload is not {"number": <32-bit integer>}, with a reason."""
-    recs = once_per(number_records(spark, data_dir).select("partition", "offset", "value"), ["partition", "offset"])
-    bad = decode_numbers(recs).where(F.col("reason").isNotNull())
+    bad = decoded_numbers(number_records(spark, data_dir)).where(F.col("reason").isNotNull())
     return bad.select("partition", "offset", utf8_text(F.col("value")).alias("value"), "reason")
 
 
@@ -84,14 +106,14 @@ def relay_lines(results: DataFrame) -> DataFrame:
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks, one row per (spout, seq), with ``event_ts`` from the epoch-ms timestamp."""
-    t = once_per(read_table(spark, data_dir, "number_ticks"), ["spout", "seq"])
-    return t.withColumn("event_ts", F.timestamp_millis("timestamp"))
+    t = read_table(spark, data_dir, "number_ticks").select("spout", "seq", "operation", "timestamp", "arrival")
+    return drop_copies(t).withColumn("event_ts", F.timestamp_millis("timestamp"))
 
 
 def kept_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks above the threshold, one row per (spout, seq); copies are exact, so filtering first is safe."""
     t = read_table(spark, data_dir, "number_ticks").select("spout", "seq", "operation", "timestamp", "arrival")
-    t = keep_above(t, "operation", THRESHOLD)
-    return once_per(t, ["spout", "seq"]).withColumn("event_ts", F.timestamp_millis("timestamp"))
+    return drop_copies(keep_above(t, "operation", THRESHOLD)).withColumn("event_ts", F.timestamp_millis("timestamp"))
 
 
 def join_dual_time(kept: DataFrame) -> DataFrame:
@@ -112,13 +134,24 @@ def number_dual_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_slots(kept: DataFrame) -> DataFrame:
-    """10 s (left) and 5 s (right) arrival sums, five keys, paired when they close in the same 500 ms slot."""
-    right = tumbling_sum(kept, "arrival", "5 seconds", "operation", out="sum_right")
-    left = coarsen_sums(right.withColumnRenamed("sum_right", "sum_left"), "10 seconds", out="sum_left")
-    left = left.withColumn("key", window_key(F.col("window"), "a", 5)).withColumnRenamed("window", "lwin")
-    right = right.withColumn("key", window_key(F.col("window"), "b", 5)).withColumnRenamed("window", "rwin")
-    j = window_join(left, right, "500 milliseconds", left_window="lwin", right_window="rwin")
-    return j.select(F.col("join_window.start").alias("slot_start"), "key", "sum_left", "sum_right")
+    """10 s (left) and 5 s (right) arrival sums, five keys, paired when they close in the same 500 ms slot.
+
+    A 10 s window closes together with exactly one 5 s window, its second
+    half, so both sums come from one aggregate of the 5 s sums per 10 s
+    window: the left sum adds both halves, the right sum is the second half
+    (absent when that half is empty).
+    """
+    five = tumbling_sum(kept, "arrival", "5 seconds", "operation", out="sum")
+    five = five.withColumn("lwin", holding_window(F.col("window"), "10 seconds"))
+    second_half = F.col("window.end") == F.col("lwin.end")
+    ten = five.groupBy("lwin").agg(F.sum("sum").alias("sum_left"),
+                                   F.sum(F.when(second_half, F.col("sum"))).alias("sum_right"))
+    rstart = F.timestamp_micros(F.unix_micros(F.col("lwin.start")) + F.lit(5 * MICROS_PER_SECOND))
+    rkey = key_label(salted_bucket("b", F.unix_millis(rstart)), 5)
+    paired = ten.where(F.col("sum_right").isNotNull()).withColumn("key", window_key(F.col("lwin"), "a", 5))
+    paired = paired.where(F.col("key") == rkey)
+    slot = F.timestamp_micros(F.unix_micros(F.col("lwin.end")) - F.lit(MICROS_PER_SECOND // 2))
+    return paired.select(slot.alias("slot_start"), "key", "sum_left", "sum_right")
 
 
 def number_slot_join(spark: SparkSession, data_dir: str) -> DataFrame:

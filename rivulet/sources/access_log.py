@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 LINE_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) (\S+)" ([0-9]+) ([0-9]+|-) '
     r'"((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"\z'
@@ -39,24 +40,33 @@ def _dash_null(c: Column) -> Column:
     return F.when(c != "-", c)
 
 
-def parse_access_lines(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add the typed request columns and ``parsed`` (false for lines that do not parse)."""
-    f = F.col("_f")
-    d = df.withColumn("_f", _fields(F.coalesce(F.col(line), F.lit(""))))
-    ts = F.try_to_timestamp(f[3], F.lit(TIME_FORMAT))
-    status = f[7].try_cast("int")
-    nbytes = F.when(f[8] != "-", f[8].try_cast("long"))
+def parse_access_lines(df: DataFrame, line: str = "line", out: str = "request") -> DataFrame:
+    """Add ``out``: a struct of the typed request fields plus ``parsed``.
+
+    ``parsed`` is false for lines that do not parse; their fields are null.
+    The regular expression runs once per line (separate projections; see
+    ``rivulet.functions.decode`` on filtering the result).
+    """
+    f = F.col("__acc_f")
+    d = df.withColumn("__acc_f", _fields(F.coalesce(F.col(line), F.lit(""))))
+    d = (d.withColumn("__acc_ts", F.try_to_timestamp(F.get(f, 3), F.lit(TIME_FORMAT)))
+         .withColumn("__acc_status", F.get(f, 7).try_cast("int"))
+         .withColumn("__acc_bytes", F.when(F.get(f, 8) != "-", F.get(f, 8).try_cast("long"))))
     ok = F.coalesce(
-        (F.size(f) == 11) & ts.isNotNull() & status.isNotNull() & ((f[8] == "-") | nbytes.isNotNull()),
+        (F.size(f) == 11) & F.col("__acc_ts").isNotNull() & F.col("__acc_status").isNotNull()
+        & ((F.get(f, 8) == "-") | F.col("__acc_bytes").isNotNull()),
         F.lit(False),
     )
+    d = d.withColumn("__acc_ok", ok)
     typed = {
-        "client_ip": f[0], "ident": _dash_null(f[1]), "auth_user": _dash_null(f[2]), "ts": ts,
-        "method": f[4], "target": f[5], "protocol": f[6], "status": status, "bytes": nbytes,
-        "referrer": _dash_null(f[9]), "user_agent": _dash_null(f[10]),
+        "client_ip": F.get(f, 0), "ident": _dash_null(F.get(f, 1)), "auth_user": _dash_null(F.get(f, 2)),
+        "ts": F.col("__acc_ts"), "method": F.get(f, 4), "target": F.get(f, 5), "protocol": F.get(f, 6),
+        "status": F.col("__acc_status"), "bytes": F.col("__acc_bytes"), "referrer": _dash_null(F.get(f, 9)),
+        "user_agent": _dash_null(F.get(f, 10)),
     }
-    cols = [F.when(ok, expr).alias(name) for name, expr in typed.items()]
-    return d.select("*", *cols, ok.alias("parsed")).drop("_f")
+    ok_col = F.col("__acc_ok")
+    result = F.struct(*[F.when(ok_col, e).alias(n) for n, e in typed.items()], ok_col.alias("parsed"))
+    return d.withColumn(out, result).drop("__acc_f", "__acc_ts", "__acc_status", "__acc_bytes", "__acc_ok")
 
 
 def path_of(target: Column) -> Column:

@@ -75,12 +75,12 @@ def ingest_run_events(spark: SparkSession, source: str, table: str, quarantine:
 def temperature_outbox(spark: SparkSession, source: str, outbox: str, quarantine: str, checkpoint: str,
                        schema: StructType, max_files_per_trigger: int | None = None) -> None:
     """Temperature messages to one trigger request per rule firing, with a stable request id."""
-    from rivulet.plans.sensors import decode_temperatures, trigger_requests
+    from rivulet.plans.sensors import decode_temperature_rows, trigger_requests
 
     m = _stream(spark, source, schema, max_files_per_trigger).where(
         (F.col("exchange") == "") & (F.col("routing_key") == "temperature"))
     m = m.withWatermark("published_at", "1 hour").dropDuplicates(["message_id", "published_at"])
-    d = decode_temperatures(m.select("message_id", "sender", "published_at", "body"))
+    d = decode_temperature_rows(m.select("message_id", "sender", "published_at", "body"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
