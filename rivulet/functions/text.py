@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The Python that runs on executors (senders, vectorised helpers) is shipped
 # with each task by value, so executors need not have this package installed.
@@ -60,7 +61,7 @@ def tag_lines(line: Column, patterns: Sequence[tuple[str, str]]) -> Column:
     return F.array_compact(F.array(*[F.when(line.rlike(p), F.lit(tag)) for tag, p in patterns]))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc_casefold(s: pd.Series) -> pd.Series:
     """Unicode NFKC, then trimmed of white space and lower-cased ('ｋｉｗｉ ' -> 'kiwi')."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v).strip().lower())

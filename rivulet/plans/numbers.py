@@ -68,7 +68,7 @@ def topic_numbers(records: DataFrame) -> DataFrame:
     return keep_above(d.where("valid"), "number", THRESHOLD).select("timestamp", "number")
 
 
-def join_topic_sums(numbers: DataFrame, ts: str = "timestamp") -> DataFrame:
+def join_topic_sums(numbers: DataFrame, ts: str = "timestamp", n_keys: int = 5) -> DataFrame:
     """5 s sums (left, five keys) paired with the 10 s sum holding them (right) when keys match.
 
     Every 5 s window lies in exactly one 10 s window, so the join of the two
@@ -78,8 +78,8 @@ def join_topic_sums(numbers: DataFrame, ts: str = "timestamp") -> DataFrame:
     left = tumbling_sum(numbers, ts, "5 seconds", "number", out="sum_left")
     left = left.withColumn("rwin", holding_window(F.col("window"), "10 seconds"))
     paired = left.withColumn("sum_right", F.sum("sum_left").over(Window.partitionBy("rwin")))
-    paired = paired.withColumn("key", window_key(F.col("window"), "a", 5)).where(
-        F.col("key") == window_key(F.col("rwin"), "b", 5))
+    paired = paired.withColumn("key", window_key(F.col("window"), "a", n_keys)).where(
+        F.col("key") == window_key(F.col("rwin"), "b", n_keys))
     return paired.select(F.col("rwin.start").alias("window_start"), F.col("window.start").alias("left_start"),
                          "key", "sum_left", "sum_right")
 
@@ -116,12 +116,12 @@ def kept_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_copies(keep_above(t, "operation", THRESHOLD)).withColumn("event_ts", F.timestamp_millis("timestamp"))
 
 
-def join_dual_time(kept: DataFrame) -> DataFrame:
+def join_dual_time(kept: DataFrame, n_keys: int = 3) -> DataFrame:
     """1 s event-time sums and 500 ms arrival sums, three keys, paired per 5 s join window."""
     left = tumbling_sum(kept, "event_ts", "1 second", "operation", out="sum_left")
     right = tumbling_sum(kept, "arrival", "500 milliseconds", "operation", out="sum_right")
-    left = left.withColumn("key", window_key(F.col("window"), "a", 3)).withColumnRenamed("window", "lwin")
-    right = right.withColumn("key", window_key(F.col("window"), "b", 3)).withColumnRenamed("window", "rwin")
+    left = left.withColumn("key", window_key(F.col("window"), "a", n_keys)).withColumnRenamed("window", "lwin")
+    right = right.withColumn("key", window_key(F.col("window"), "b", n_keys)).withColumnRenamed("window", "rwin")
     j = window_join(left, right, "5 seconds", left_window="lwin", right_window="rwin")
     return j.select(
         F.col("join_window.start").alias("window_start"), "key", F.col("lwin.start").alias("left_start"),
@@ -133,7 +133,7 @@ def number_dual_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_dual_time(kept_ticks(spark, data_dir))
 
 
-def join_slots(kept: DataFrame) -> DataFrame:
+def join_slots(kept: DataFrame, n_keys: int = 5) -> DataFrame:
     """10 s (left) and 5 s (right) arrival sums, five keys, paired when they close in the same 500 ms slot.
 
     A 10 s window closes together with exactly one 5 s window, its second
@@ -147,8 +147,8 @@ def join_slots(kept: DataFrame) -> DataFrame:
     ten = five.groupBy("lwin").agg(F.sum("sum").alias("sum_left"),
                                    F.sum(F.when(second_half, F.col("sum"))).alias("sum_right"))
     rstart = F.timestamp_micros(F.unix_micros(F.col("lwin.start")) + F.lit(5 * MICROS_PER_SECOND))
-    rkey = key_label(salted_bucket("b", F.unix_millis(rstart)), 5)
-    paired = ten.where(F.col("sum_right").isNotNull()).withColumn("key", window_key(F.col("lwin"), "a", 5))
+    rkey = key_label(salted_bucket("b", F.unix_millis(rstart)), n_keys)
+    paired = ten.where(F.col("sum_right").isNotNull()).withColumn("key", window_key(F.col("lwin"), "a", n_keys))
     paired = paired.where(F.col("key") == rkey)
     slot = F.timestamp_micros(F.unix_micros(F.col("lwin.end")) - F.lit(MICROS_PER_SECOND // 2))
     return paired.select(slot.alias("slot_start"), "key", "sum_left", "sum_right")

@@ -46,8 +46,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/rivulet/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def latest_snapshot(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest version of a snapshot table, or None when it has none."""
+def latest_snapshot(spark: SparkSession, table: str, below: int | None = None) -> str | None:
+    """Path of the newest complete version of a snapshot table (below version ``below``
+    when given), or None when it has none."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(table)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -57,20 +58,32 @@ def latest_snapshot(spark: SparkSession, table: str) -> str | None:
         s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("v=")
     )
     done = [v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{v}/_SUCCESS"))]
+    if below is not None:
+        done = [v for v in done if int(v.split("=", 1)[1]) < below]
     return f"{table}/{done[-1]}" if done else None
 
 
+def next_version(current: str | None, version: int | None) -> int:
+    if version is not None:
+        return version
+    return 0 if current is None else int(current.rsplit("v=", 1)[1]) + 1
+
+
 def upsert_latest(spark: SparkSession, table: str, increment: DataFrame, keys: Sequence[str],
-                  order: Sequence[str | Column], deleted: Column | None = None) -> DataFrame:
+                  order: Sequence[str | Column], deleted: Column | None = None,
+                  version: int | None = None) -> DataFrame:
     """Merge ``increment`` into the keyed snapshot ``table`` and return the new state.
 
     Per key the row with the largest ``order`` wins, whether it is already in
     the table or new.  Rows for which ``deleted`` holds remove their key.
     Every merge writes a new version folder ``v=<n>`` and readers take the
     newest complete one, so a failed merge leaves the previous state intact
-    and the written table cuts the lineage of the increments.
+    and the written table cuts the lineage of the increments.  With
+    ``version`` (a micro-batch id) the merge is idempotent: it always builds
+    that version from the newest one below it, so a replayed batch rewrites
+    the same result.
     """
-    current = latest_snapshot(spark, table)
+    current = latest_snapshot(spark, table, below=version)
     cols = increment.columns
     merged = increment
     if current is not None:
@@ -80,7 +93,6 @@ def upsert_latest(spark: SparkSession, table: str, increment: DataFrame, keys: S
     state = best.select("_r.*")
     if deleted is not None:
         state = state.where(~F.coalesce(deleted, F.lit(False)))
-    n = 0 if current is None else int(current.rsplit("v=", 1)[1]) + 1
-    target = f"{table}/v={n:06d}"
+    target = f"{table}/v={next_version(current, version):06d}"
     state.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

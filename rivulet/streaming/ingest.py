@@ -111,3 +111,40 @@ def word_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
     counts = count_words(s.select("ts", "sentence"))
     run_available(counts.writeStream.format("json").option("checkpointLocation", checkpoint)
                   .outputMode("append"), out_dir)
+
+
+def close_sentences(spark: SparkSession, source_dir: str, schema: StructType) -> None:
+    """End a sentence stream: one marker sentence far in the future moves the watermark past every window."""
+    from rivulet.streaming.control import close_input
+
+    row = {f.name: None for f in schema.fields}
+    row.update({"sentence_id": -1, "sentence": "end-of-input"})
+    marker = spark.createDataFrame([row], schema).withColumn("ts", F.timestamp_millis(F.lit(4_102_444_800_000)))
+    close_input(spark, source_dir, marker)
+
+
+def finish_word_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema: StructType,
+                       lateness: str = "2 minutes") -> None:
+    """Close the sentence stream and write the last windows (the second start runs the no-data batch)."""
+    close_sentences(spark, source, schema)
+    word_counts(spark, source, out_dir, checkpoint, schema, lateness)
+    word_counts(spark, source, out_dir, checkpoint, schema, lateness)
+
+
+def latest_temperature_state(spark: SparkSession, source: str, table: str, checkpoint: str, schema: StructType,
+                             max_files_per_trigger: int | None = None) -> None:
+    """Keep the per-sensor latest-temperature table current, one upsert per micro-batch.
+
+    Messages are deduplicated by id within a one-hour watermark before the
+    merge, so a redelivered message counts once.
+    """
+    from rivulet.plans.sensors import merge_latest_temperatures
+
+    m = _stream(spark, source, schema, max_files_per_trigger).where(
+        (F.col("exchange") == "") & (F.col("routing_key") == "temperature"))
+    m = m.withWatermark("published_at", "1 hour").dropDuplicates(["message_id", "published_at"])
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        merge_latest_temperatures(spark, table, batch, version=batch_id)
+
+    run_available(m.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
