@@ -56,7 +56,7 @@ def ingest_access_logs(spark: SparkSession, source: str, table: str, quarantine:
     from rivulet.plans.access import REQUEST_COLUMNS
 
     lines = _stream(spark, source, schema, max_files_per_trigger).dropDuplicates(["log_file", "line_no"])
-    parsed = parse_access_lines(lines, "line")
+    parsed = parse_access_lines(lines, "line", "request").select("*", "request.*").drop("request")
     body = _split_writer("parsed", REQUEST_COLUMNS, ["log_file", "line_no", "line"], table, quarantine)
     run_available(parsed.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint))
 
