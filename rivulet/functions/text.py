@@ -65,3 +65,18 @@ def tag_lines(line: Column, patterns: Sequence[tuple[str, str]]) -> Column:
 def nfkc_casefold(s: pd.Series) -> pd.Series:
     """Unicode NFKC, then trimmed of white space and lower-cased ('ｋｉｗｉ ' -> 'kiwi')."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v).strip().lower())
+
+
+def render(template: str, *cols: Column) -> Column:
+    """Fill a printf-style template from columns, e.g. ``render("Job %s run %d", job, run_id)``."""
+    return F.format_string(template, *cols)
+
+
+def encode_json(*cols: str) -> Column:
+    """The named columns as one UTF-8 JSON object, as bytes (a message body)."""
+    return F.encode(F.to_json(F.struct(*cols)), "UTF-8")
+
+
+def encode_text(col: Column) -> Column:
+    """A value as plain UTF-8 text bytes (a message body)."""
+    return F.encode(col.cast("string"), "UTF-8")

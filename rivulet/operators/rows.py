@@ -146,3 +146,30 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= n)
+
+
+def stamp_arrival(df: DataFrame, clock: Column | None = None, out: str = "arrival") -> DataFrame:
+    """Add the time a row was read: ``clock`` (e.g. a record's log-append time) or, as a
+    fallback, the query's current time, which is constant within one micro-batch."""
+    return df.withColumn(out, clock if clock is not None else F.current_timestamp())
+
+
+def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
+    """Select and rename: ``{output name: input column or expression}``."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
+
+
+def assign_key(df: DataFrame, identity: Column, n_keys: int, salt: str, out: str = "key") -> DataFrame:
+    """Label each row with one of ``key1`` .. ``keyN``, drawn from a stable hash of (salt, identity)."""
+    from rivulet.functions.hashing import key_label
+
+    return df.withColumn(out, key_label(salted_bucket(salt, identity), n_keys))
+
+
+def sample_n(df: DataFrame, n: int, identity: str, salt: str, by: Sequence[str] = ()) -> DataFrame:
+    """A repeatable random subset of exactly ``n`` rows (per ``by`` group): the rows with the
+    smallest hash of (salt, identity), ties by identity."""
+    order = [salted_bucket(salt, F.col(identity)), F.col(identity)]
+    if not by:
+        return df.orderBy(*order).limit(n)
+    return top_n_per_group(df, by, order, n, out="_pick").drop("_pick")

@@ -95,3 +95,37 @@ def sliding_sums_from_buckets(buckets: DataFrame, slide_micros: int, windows_per
     out = b.groupBy("window_start").agg(F.sum("ticks").alias("ticks"), F.sum("total").alias("total"))
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_micros))
     return out.withColumn("window_end", end)
+
+
+def arrival_sum(df: DataFrame, value: str, size: str, clock: Column | None = None,
+                by: Sequence[str] = (), out: str = "sum") -> DataFrame:
+    """Sum per processing-time window: stamp each row with its arrival, then sum per window of it."""
+    from rivulet.operators.rows import stamp_arrival
+
+    return tumbling_sum(stamp_arrival(df, clock, "_arrival"), "_arrival", size, value, by=by, out=out)
+
+
+def slot_join(frames: Sequence[DataFrame], slot: str, on: Sequence[str] = ("key",),
+              window: str = "window") -> DataFrame:
+    """Inner join of several window results whose windows close in the same ``slot``.
+
+    Each frame holds ``window`` plus ``on`` and its own value columns; the
+    result holds the slot, the keys once, and every frame's values.
+    """
+    def prepared(i: int, f: DataFrame) -> DataFrame:
+        f = f.withColumn("slot", holding_window(F.col(window), slot)).drop(window)
+        return f.select("slot", *on, *[c for c in f.columns if c not in ("slot", *on)])
+
+    out = prepared(0, frames[0])
+    for i, f in enumerate(frames[1:], start=1):
+        out = out.join(prepared(i, f), ["slot", *on], "inner")
+    return out
+
+
+def event_time(df: DataFrame, column: str, out: str = "event_ts", delay: str | None = "0 seconds",
+               epoch_millis: bool = False) -> DataFrame:
+    """Declare the event-time column: convert it to a timestamp and, on a stream, set the
+    watermark ``delay`` (rows later than that are dropped by windowed operators)."""
+    ts = F.timestamp_millis(F.col(column)) if epoch_millis else F.col(column).cast("timestamp")
+    d = df.withColumn(out, ts)
+    return d.withWatermark(out, delay) if (df.isStreaming and delay) else d

@@ -206,3 +206,13 @@ def run_failure_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5)
     from pyspark.ml.functions import vector_to_array
 
     return scored.select("run_id", "label", vector_to_array("probability")[1].alias("p_fail"))
+
+
+def notifications(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Notifications for subscribed (job, trigger) pairs: run-level events joined to a small
+    subscription table (job, trigger, url), broadcast behind a size check."""
+    from rivulet.operators.rows import bounded_broadcast
+
+    e = events.where(F.col("step").isNull() & F.col("status").isin(*TRIGGERS))
+    e = e.withColumn("trigger", F.concat(F.lit("on"), F.col("status")))
+    return e.join(bounded_broadcast(subscriptions), ["job", "trigger"], "inner")

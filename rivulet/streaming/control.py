@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,3 +38,13 @@ def foreach_batch_idempotent(write: Callable[[DataFrame, str], None], path: str)
         write(batch, f"{path.rstrip('/')}/batch={batch_id}")
 
     return run
+
+
+def tee(batch: DataFrame, writers: Sequence[Callable[[DataFrame], None]]) -> None:
+    """Feed one result to several sinks: compute it once (persisted), write it with each writer."""
+    batch.persist()
+    try:
+        for write in writers:
+            write(batch)
+    finally:
+        batch.unpersist()

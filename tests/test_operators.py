@@ -1,6 +1,7 @@
 """Hand-worked cases for the operators, on small rows built here."""
 
 import datetime as dt
+from collections import Counter
 import random
 
 from pyspark.sql import functions as F
@@ -196,3 +197,46 @@ def test_blocked_scans_match_brute_force(spark):
         vals = sorted({o for g2, o, _, _ in rows if g2 == g})
         want += [(g, a + 1, b - 1, b - a - 1) for a, b in zip(vals, vals[1:]) if b - a > 1]
     assert gaps == sorted(want)
+
+
+def test_generic_slot_join_and_arrival_sums(spark):
+    from rivulet.operators.windows import arrival_sum, slot_join
+
+    p = points(spark)
+    left = arrival_sum(p, "value", "10 seconds", clock=F.col("ts"), out="sum_left").withColumn("key", F.lit("key1"))
+    right = arrival_sum(p, "value", "5 seconds", clock=F.col("ts"), out="sum_right").withColumn("key", F.lit("key1"))
+    got = [(r["key"], r["sum_left"], r["sum_right"]) for r in slot_join([left, right], "500 milliseconds").collect()]
+    assert got == [("key1", 310, 159)]
+
+
+def test_keys_samples_and_stamps_are_repeatable(spark):
+    from rivulet.operators.rows import assign_key, project, sample_n, stamp_arrival
+
+    df = spark.createDataFrame([(i, "r" + str(i % 3)) for i in range(30)], "id long, role string")
+    a = [r["key"] for r in assign_key(df, F.col("id"), 5, "a").orderBy("id").collect()]
+    assert a == [r["key"] for r in assign_key(df, F.col("id"), 5, "a").orderBy("id").collect()]
+    assert set(a) <= {f"key{i}" for i in range(1, 6)}
+    picks = sample_n(df, 2, "id", "pick", by=["role"]).collect()
+    assert sorted(Counter(r["role"] for r in picks).values()) == [2, 2, 2]
+    assert sample_n(df, 4, "id", "pick").count() == 4
+    stamped = stamp_arrival(df, F.lit("2026-03-02 00:00:00").cast("timestamp")).first()["arrival"]
+    assert stamped == dt.datetime(2026, 3, 2)
+    assert project(df, {"n": "id", "twice": F.col("id") * 2}).columns == ["n", "twice"]
+
+
+def test_tee_encode_and_subscribed_notifications(spark, scratch):
+    from rivulet.functions.text import encode_json, render
+    from rivulet.plans.runs import notifications
+    from rivulet.streaming.control import tee
+
+    df = spark.createDataFrame([(1, "a")], "id long, name string")
+    tee(df, [lambda b: b.write.parquet(f"{scratch}/one"), lambda b: b.write.json(f"{scratch}/two")])
+    assert spark.read.parquet(f"{scratch}/one").count() == 1 and spark.read.json(f"{scratch}/two").count() == 1
+    body = df.select(encode_json("id", "name").cast("string"), render("%s-%d", F.col("name"), F.col("id"))).first()
+    assert tuple(body) == ('{"id":1,"name":"a"}', "a-1")
+    ev = spark.createDataFrame([(1, "j", None, "start", None, "r"), (1, "j", None, "failure", None, "r"),
+                                (2, "k", None, "success", None, "r"), (1, "j", "s", "start", None, "r")],
+                               "run_id long, job string, step string, status string, ts timestamp, runner string")
+    subs = spark.createDataFrame([("j", "onfailure", "http://hooks.example/j")], "job string, trigger string, url string")
+    got = [(r["run_id"], r["trigger"]) for r in notifications(ev, subs).collect()]
+    assert got == [(1, "onfailure")]
