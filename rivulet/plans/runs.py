@@ -179,32 +179,29 @@ def run_branch_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("run_id", slot.alias("i"), branch.alias("branch"))
 
 
-def run_failure_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5) -> DataFrame:
+def run_failure_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5, max_iter: int = 20) -> DataFrame:
     """Chance that a run fails, from job, runner, hour and weekday of its start.
 
-    A logistic regression (Spark ML, distributed) over one-hot features is
-    trained on runs whose id mod ``holdout_mod`` is not 0 and scores the rest.
+    A logistic regression (Spark ML, distributed) over hashed one-hot
+    features is trained on runs whose id mod ``holdout_mod`` is not 0 and
+    scores the rest.  Feature hashing needs no fitted vocabulary, so no
+    category list is collected to the driver.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher
+    from pyspark.ml.functions import vector_to_array
 
     runs = finished_runs(spark, data_dir).select(
-        "run_id", "job", "runner", F.hour("started_at").alias("hour"), F.dayofweek("started_at").alias("weekday"),
+        "run_id", "job", "runner", F.hour("started_at").cast("string").alias("hour"),
+        F.dayofweek("started_at").cast("string").alias("weekday"),
         (F.col("outcome") == "failure").cast("int").alias("label"))
-    cats = ["job", "runner", "hour", "weekday"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
-                        handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50)
+    hasher = FeatureHasher(inputCols=["job", "runner", "hour", "weekday"], outputCol="features", numFeatures=1 << 12)
+    featured = hasher.transform(runs)
     held = F.pmod(F.col("run_id"), F.lit(holdout_mod)) == 0
-    train = runs.where(~held).cache()
-    model = Pipeline(stages=[*idx, enc, vec, lr]).fit(train)
-    scored = model.transform(runs.where(held))
+    train = featured.where(~held).cache()
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=max_iter).fit(train)
     train.unpersist()
-    from pyspark.ml.functions import vector_to_array
-
+    scored = model.transform(featured.where(held))
     return scored.select("run_id", "label", vector_to_array("probability")[1].alias("p_fail"))
 
 
