@@ -230,3 +230,20 @@ def join_result_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     relay(spark, relay_lines(number_topic_join(spark, data_dir)), topic_dir, RELAY_TOPIC, out_dir, checkpoint)
     consume_lines(spark, topic_dir, RELAY_TOPIC, out_dir, checkpoint)
     return spark.read.text(out_dir).select(F.col("value").alias("line"))
+
+
+def tick_arrival_delay(spark: SparkSession, data_dir: str, behind_ms: int = LATENESS_MS) -> DataFrame:
+    """How far arrival trails event time, per source and minute of arrival.
+
+    One row per spout and arrival minute: ticks, mean and largest delay
+    (arrival, truncated to the millisecond, minus event time) and the ticks more than ``behind_ms``
+    behind, the figures that size a stream's lateness allowance.
+    """
+    t = ticks(spark, data_dir)
+    delay = F.unix_millis("arrival") - F.col("timestamp")
+    agg = tumbling_aggregate(
+        t.withColumn("delay_ms", delay), "arrival", "1 minute", F.count(F.lit(1)).alias("ticks"),
+        F.avg("delay_ms").alias("mean_delay_ms"), F.max("delay_ms").alias("max_delay_ms"),
+        F.count(F.when(F.col("delay_ms") > behind_ms, 1)).alias("late_ticks"), by=["spout"])
+    return agg.select("spout", F.col("window.start").alias("minute_start"), "ticks", "mean_delay_ms",
+                      "max_delay_ms", "late_ticks")
