@@ -82,17 +82,13 @@ def select_by_attributes(df: DataFrame, attrs: str, equals: Mapping[str, str]) -
 def recent(df: DataFrame, ts: str, lookback_seconds: int, as_of: Column | None = None) -> DataFrame:
     """Rows with ``ts`` in [as_of - lookback, as_of], both ends inclusive.
 
-    Without ``as_of`` the newest ``ts`` of ``df`` is used; it is computed as
-    one global aggregate and joined back as a single broadcast row.
+    Without ``as_of`` the newest ``ts`` of ``df`` is used, as a scalar
+    subquery: one global aggregate, computed once, and no join.
     """
     if as_of is None:
-        newest = df.agg(F.max(ts).alias("_as_of"))
-        d = df.crossJoin(F.broadcast(newest))
-        as_of = F.col("_as_of")
-    else:
-        d = df
+        as_of = df.select(F.max(ts)).scalar()
     lo = as_of - F.make_interval(secs=F.lit(lookback_seconds))
-    return d.where(F.col(ts).between(lo, as_of)).drop("_as_of")
+    return df.where(F.col(ts).between(lo, as_of))
 
 
 @dataclass(frozen=True)

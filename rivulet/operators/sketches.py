@@ -36,14 +36,10 @@ def heavy_keys(df: DataFrame, key: str, min_share: float, out: str = "est_record
     """Keys holding at least ``min_share`` of all non-null-key rows, with their counts.
 
     Counts are exact: a grouped count with a map-side partial step, whose
-    output has one row per distinct key.  The total is one global aggregate
-    joined back as a single broadcast row.
+    output has one row per distinct key.  The total is a scalar subquery,
+    one global count computed once.
     """
     keyed = df.where(F.col(key).isNotNull())
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(out))
-    total = keyed.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col(out) >= F.lit(min_share) * F.col("_n"))
-        .drop("_n")
-    )
+    total = keyed.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col(out) >= F.lit(min_share) * total)
