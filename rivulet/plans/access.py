@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.time import MICROS_PER_SECOND, floor_time, utc_date
 from rivulet.functions.text import tag_lines
 from rivulet.operators.ordered import prior_max
-from rivulet.operators.rows import once_per, recent, top_n_per_group
+from rivulet.operators.rows import drop_copies, recent, top_n_per_group
 from rivulet.operators.sketches import approx_distinct, approx_quantiles
 from rivulet.sources.access_log import parse_access_lines, path_of
 from rivulet.sources.tables import read_table
@@ -29,7 +29,8 @@ LINE_TAGS = (
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return once_per(read_table(spark, data_dir, "access_lines"), ["log_file", "line_no"])
+    """Raw lines, one per (log_file, line_no); repeats are exact copies."""
+    return drop_copies(read_table(spark, data_dir, "access_lines").select("log_file", "line_no", "line"))
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

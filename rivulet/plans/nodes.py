@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.hashing import salted_bucket
 from rivulet.operators.compare import flag_present, reconcile_action
-from rivulet.operators.rows import Check, once_per, rank_within, select_by_attributes, select_matching, validate
+from rivulet.operators.rows import Check, drop_copies, rank_within, select_by_attributes, select_matching, validate
 from rivulet.sources.tables import read_table
 
 SERVICES = ("nginx", "postgres", "redis", "cron", "sshd", "fortune", "W32Time")
@@ -25,7 +25,8 @@ def nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return once_per(read_table(spark, data_dir, "service_checks"), ["check_id"])
+    """Service checks, one per check_id (repeats are exact copies)."""
+    return drop_copies(read_table(spark, data_dir, "service_checks"))
 
 
 def attr(name: str):

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from rivulet.functions.hashing import crc32_partition
 from rivulet.functions.time import floor_time
 from rivulet.operators.ordered import prior_max, sequence_gaps
-from rivulet.operators.rows import once_per
+from rivulet.operators.rows import drop_copies
 from rivulet.operators.sketches import approx_distinct, heavy_keys
 from rivulet.sources.tables import read_table, table_path, upsert_latest, work_dir
 from rivulet.sources.topics import consume
@@ -28,9 +28,13 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_records(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """One row per record, projected to ``cols`` (plus the record key) before the dedupe shuffle."""
+    """One row per record, projected to ``cols`` (plus the record key) before the dedupe shuffle.
+
+    Repeats are exact copies, so dropping identical projected rows is the
+    dedupe: a hash aggregate, below which filters on raw columns still push.
+    """
     keep = list(dict.fromkeys([*RECORD_KEY, *cols]))
-    return once_per(records(spark, data_dir).select(*keep), RECORD_KEY)
+    return drop_copies(records(spark, data_dir).select(*keep))
 
 
 def topic_consume_resume(spark: SparkSession, data_dir: str) -> DataFrame:
