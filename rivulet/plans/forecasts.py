@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, Str
 from rivulet.functions.decode import with_json_fields
 from rivulet.functions.time import floor_time
 from rivulet.operators.routing import route, unrouted
-from rivulet.operators.rows import drop_copies
+from rivulet.operators.rows import once_per
 from rivulet.sources.queues import read_queue, write_queues
 from rivulet.sources.tables import read_table
 
@@ -35,11 +35,10 @@ MESSAGE_SCHEMA = StructType([
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All broker messages, one per message_id (repeats and redeliveries once).
 
-    A redelivery differs from its original only in the ``redelivered`` flag,
-    so the flag is left out and identical rows are dropped.
+    Only rows equal in (message_id, redelivered) are guaranteed copies, so
+    the dedupe is keyed by message_id rather than by whole rows.
     """
-    cols = [c for c in MESSAGE_SCHEMA.fieldNames() if c != "redelivered"]
-    return drop_copies(read_table(spark, data_dir, "queue_messages").select(*cols))
+    return once_per(read_table(spark, data_dir, "queue_messages"), ["message_id"])
 
 
 def forecast_messages(spark: SparkSession, data_dir: str) -> DataFrame:
