@@ -99,7 +99,7 @@ def publish(df: DataFrame, target: str, topic: str, kafka_servers: str | None =
 
 def consume(spark: SparkSession, source: str, table: str, checkpoint: str,
             topics: Sequence[str] | None = None, kafka_servers: str | None = None,
-            max_files_per_trigger: int | None = None) -> StreamingQuery:
+            max_files_per_trigger: int | None = None, dedupe_within: str | None = None) -> StreamingQuery:
     """Copy every record of the log into an append-only table, each record once.
 
     Progress lives in ``checkpoint``, one folder per consumer identity: a
@@ -108,10 +108,20 @@ def consume(spark: SparkSession, source: str, table: str, checkpoint: str,
     partition and offset) from an at-least-once export are dropped by a
     stateful dedupe; the file sink commits each micro-batch exactly once.
     Runs until the available input is consumed.
+
+    By default the dedupe remembers every record key, which is exact for any
+    order of arrival.  ``dedupe_within`` (e.g. ``"1 hour"``) bounds that
+    state with a watermark on the record time: repeats are then caught only
+    within that horizon, and records older than the watermark are dropped, so
+    set it only where the log's disorder is known to be smaller.
     """
     records = read_topic(spark, source, topics, stream=True, kafka_servers=kafka_servers,
                          max_files_per_trigger=max_files_per_trigger)
-    once = records.dropDuplicates(["topic", "partition", "offset"])
+    if dedupe_within:
+        records = records.withWatermark("timestamp", dedupe_within)
+        once = records.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    else:
+        once = records.dropDuplicates(["topic", "partition", "offset"])
     q = (as_text_records(once).writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start(table))
     q.awaitTermination()

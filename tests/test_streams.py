@@ -142,3 +142,12 @@ def test_held_firings_stream_equals_batch(spark, sf001, scratch):
     finish_held_firings(spark, src, out, ck, raw.schema, until)
     got = held_totals(spark.read.parquet(out))
     assert not diff(rows(got), rows(sensors.sensor_held_rule_firings(spark, sf001, until=until)))
+
+
+def test_bounded_dedupe_horizon_keeps_every_record_of_an_ordered_log(spark, sf001, scratch):
+    src, table = f"{scratch}/log", f"{scratch}/table"
+    recs = read_table(spark, sf001, "topic_records")
+    recs.write.parquet(src)
+    consume(spark, src, table, f"{scratch}/ck", dedupe_within="1 day")
+    got = spark.read.parquet(table).select(*topics.topic_consume_resume(spark, sf001).columns)
+    assert not diff(rows(got), rows(topics.topic_consume_resume(spark, sf001)))
