@@ -70,9 +70,7 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     begin = first[:-1][owner] + within
     length = np.minimum(counts, SHINGLE_WORDS)[owner]
     hashes = mixed(_spans(words, begin, begin + length) + length.astype(np.uint64))
-    order = np.lexsort((hashes, owner))
-    owner, hashes = owner[order], hashes[order]
-    keep = np.ones(len(hashes), dtype=bool)
-    keep[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    owner, hashes = owner[keep], hashes[keep]
-    return np.searchsorted(owner, np.arange(len(raw) + 1)), hashes
+    at = np.concatenate([[0], np.cumsum(n_sh)])
+    sets = [np.unique(hashes[at[i]:at[i + 1]]) for i in range(len(raw))]
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
+    return offsets.astype(np.int64), np.concatenate(sets) if sets else hashes
