@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rivulet.llm.common import if_small, saved
+from rivulet.llm.common import free_names, if_small, saved
 from rivulet.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -105,19 +105,20 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     Columns stay as they are.  Rows with equal ``doc_id`` and ``text`` are treated alike.
     """
     report = contamination(docs, benchmark, size).where(F.col("n_hit") > 0)
-    found = saved(report.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-                  .dropDuplicates(["_id", "_hash"]), "contaminated")
-    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    doc_id, text_hash, spans = free_names(docs, "_id", "_hash", "_spans")
+    found = saved(report.select(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash), F.col("spans").alias(spans))
+                  .dropDuplicates([doc_id, text_hash]), "contaminated")
+    match = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
     if remove == "documents":
-        return docs.join(found.select("_id", "_hash"), match, "left_anti")
+        return docs.join(found.select(doc_id, text_hash), match, "left_anti")
     # A piece is a word with the separators before it; the rest after the last word stays.
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     gap = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
     pieces = F.regexp_extract_all("text", F.lit(gap + word), F.lit(0))
-    kept = F.filter(pieces, lambda _, i: ~F.exists("_spans", lambda s: (i >= s["first"]) & (i < s["end"])))
+    kept = F.filter(pieces, lambda _, i: ~F.exists(spans, lambda s: (i >= s["first"]) & (i < s["end"])))
     cleaned = F.concat(F.array_join(kept, ""), F.regexp_extract("text", gap + r"\z", 0))
     return docs.join(found, match, "left").withColumn(
-        "text", F.when(F.col("_spans").isNotNull(), cleaned).otherwise(F.col("text"))).select(*docs.columns)
+        "text", F.when(F.col(spans).isNotNull(), cleaned).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

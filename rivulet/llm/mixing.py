@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rivulet.llm.common import WORD, saved
+from rivulet.llm.common import WORD, free_names, saved
 from rivulet.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -125,24 +125,24 @@ def first_words(text: Column, n: Column) -> Column:
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it.
 
-    The columns of ``docs`` and ``copy`` (1, 2, ...).  The last copy of a
+    The columns of ``docs`` and ``copy`` (1, 2, ...), which replaces a column of that name.  The last copy of a
     boundary document is cut after the words that the mix still takes.
     Documents of which nothing is taken are left out.
     """
     plan = plan_mix(docs, **options)
-    odd = saved(plan.where(F.col("taken") != F.col("size")).select(
-        F.col("doc_id").alias("_id"), F.col("place").alias("_place"), F.col("size").alias("_size"),
-        F.col("taken").alias("_taken")).distinct(), "mix-taken")
-    joined = docs.withColumn("_p", F.xxhash64("doc_id", "text")).join(
-        odd, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_p") == F.col("_place")), "left")
-    size, taken = F.coalesce("_size", F.lit(1)), F.coalesce("_taken", F.lit(1))
-    copies = F.ceil(taken / size).cast("int")
-    left = taken - (F.col("copy") - 1) * size
-    text = F.when(left < size, first_words(F.col("text"), left)).otherwise(F.col("text"))
+    doc_id, place, size, taken, key = free_names(docs, "_id", "_place", "_size", "_taken", "_key")
+    changed = saved(plan.where(F.col("taken") != F.col("size")).select(
+        F.col("doc_id").alias(doc_id), F.col("place").alias(place), F.col("size").alias(size), F.col("taken").alias(taken),
+    ).distinct(), "mix-taken")
+    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(
+        changed, F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col(key) == F.col(place)), "left")
+    all_words, wanted = F.coalesce(size, F.lit(1)), F.coalesce(taken, F.lit(1))
+    left = wanted - (F.col("copy") - 1) * all_words
+    text = F.when(left < all_words, first_words(F.col("text"), left)).otherwise(F.col("text"))
     return (
-        joined.where((taken > 0) & F.col("text").isNotNull())
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-        .withColumn("text", text).select(*docs.columns, "copy")
+        joined.where((wanted > 0) & F.col("text").isNotNull())
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(wanted / all_words).cast("int"))))
+        .withColumn("text", text).select(*[c for c in docs.columns if c.lower() != "copy"], "copy")
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rivulet.llm.common import if_small, saved, slices
+from rivulet.llm.common import free_names, if_small, saved, slices
 from rivulet.llm.components import connected_components
 from rivulet.llm.shingles import mixed, shingle_sets
 from rivulet.sources.tables import read_table
@@ -219,10 +219,11 @@ def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Documents without words have no duplicates and stay.  Of repeated rows one stays.
     """
     found = near_duplicates(docs, percent)
+    [other] = free_names(docs, "_id")
     extra = saved(found.where((F.col("n_shingles") > 0) & ~F.col("doc_id").eqNullSafe(F.col("component_id")))
-                  .select(F.col("doc_id").alias("_id")).distinct(), "duplicates")
-    repeated = saved(found.where("n_shingles > 0").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id"), "repeated-ids")
-    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
+                  .select(F.col("doc_id").alias(other)).distinct(), "duplicates")
+    repeated = saved(found.where("n_shingles > 0").groupBy(F.col("doc_id").alias(other)).count().where("count > 1").select(other), "repeated-ids")
+    same_id = F.col("doc_id").eqNullSafe(F.col(other))
     unique = docs.join(extra, same_id, "left_anti")
     return unique.join(repeated, same_id, "left_anti").unionByName(
         unique.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id"]))
