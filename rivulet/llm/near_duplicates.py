@@ -152,16 +152,18 @@ def _class_sets(docs: DataFrame, rows: DataFrame, postings: DataFrame) -> DataFr
     wanted = if_small(saved(wanted, "candidates"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # an id that many rows share brings a set once per task
         for part in slices(batches, "text"):
             offsets, hashes = shingle_sets(part.column("text").to_pylist())
+            sets = {_set_hash(own): own.astype(np.int64) for own in np.split(hashes, offsets[1:-1])}
+            new = [k for k in sets if k not in seen]
+            seen.update(new)
             yield pa.RecordBatch.from_pydict({
-                "class": pa.array([_set_hash(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.int64()),
-                "shingles": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.astype(np.int64)))})
+                "class": pa.array(new, pa.int64()), "shingles": pa.array([sets[k] for k in new], pa.list_(pa.int64()))})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(
         wanted.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    found = texts.select("text").mapInArrow(emit, "class long, shingles array<bigint>")
-    return saved(found.dropDuplicates(["class"]), "candidate-sets")
+    return saved(texts.select("text").mapInArrow(emit, "class long, shingles array<bigint>"), "candidate-sets")
 
 
 def similar_classes(docs: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
