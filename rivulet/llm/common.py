@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.sources.tables import work_dir
@@ -29,6 +29,31 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class Scratch:
+    """Written tables that only one computation needs: ``with Scratch(spark) as scratch`` removes them at the end.
+
+    What outlives the block must be written elsewhere before it ends.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """As ``saved``, until the block ends."""
+        self.paths.append(work_dir(self.spark, name))
+        df.write.parquet(self.paths[-1])
+        return self.spark.read.parquet(self.paths[-1])
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for path in self.paths:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """A broadcast hint for a written table of narrow rows, when it has at most ``max_rows`` rows.
 

@@ -110,7 +110,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
                   .dropDuplicates([doc_id, text_hash]), "contaminated")
     match = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
     if remove == "documents":
-        return docs.join(found.select(doc_id, text_hash), match, "left_anti")
+        return docs.join(if_small(found.select(doc_id, text_hash)), match, "left_anti")
     # A piece is a word with the separators before it; the rest after the last word stays.
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     gap = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rivulet.llm.common import WORD, free_names, saved
+from rivulet.llm.common import WORD, Scratch, saved
 from rivulet.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -86,34 +86,47 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     return saved(cut, "mix-thresholds")
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("place"))
+
+
+def _taken(size: Column, place: Column) -> Column:
+    """Words that the mix takes of a document, next to the thresholds of its source."""
+    bucket = F.shiftrightunsigned(place, 64 - BUCKET_BITS * STEPS)
+    more = (
+        F.when(bucket < F.col("bucket"), size)
+        .when((bucket == F.col("bucket")) & (F.col("bucket_size") > 0),
+              F.least(size, F.round(size * F.col("budget") / F.col("bucket_size")).cast("long")))
+        .otherwise(0)
+    )
+    return F.col("rounds") * size + more
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
              max_repeats: float = MAX_REPEATS) -> DataFrame:
     """How many words of every document the mix takes.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``.  Returns ``doc_id``,
-    ``place`` (the document's hash), ``size``, ``source``, ``source_size``,
-    ``target`` and ``taken``.  A source is taken as many whole times as fit
-    its target, then the documents below its hash threshold once more.  The
-    documents of the last boundary bucket, nearly always a single one, give an
-    equal part of their words, so that every source meets its target.
+    ``size``, ``source``, ``source_size``, ``target`` and ``taken``.  A source
+    is taken as many whole times as fit its target, then the documents below
+    its hash threshold once more.  The documents of the last boundary bucket,
+    nearly always a single one, give an equal part of their words, so that
+    every source meets its target.
 
     Null texts have size 0 and give nothing; a null source is a source of its
     own; repeated rows share a hash and are treated alike.
     """
-    rows = saved(docs.select("doc_id", "source", n_words(F.col("text")).alias("size"),
-                             F.xxhash64("doc_id", "text").alias("place")), "mix-sizes")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cut = _thresholds(rows, source_targets(sizes, weights, share, max_repeats)).withColumnRenamed("source", "_s")
-    bucket = F.shiftrightunsigned("place", 64 - BUCKET_BITS * STEPS)
-    more = (
-        F.when(bucket < F.col("bucket"), F.col("size"))
-        .when((bucket == F.col("bucket")) & (F.col("bucket_size") > 0),
-              F.least("size", F.round(F.col("size") * F.col("budget") / F.col("bucket_size")).cast("long")))
-        .otherwise(0)
-    )
+    rows = saved(_measured(docs), "mix-sizes")
+    cut = mix_thresholds(rows, weights, share, max_repeats).withColumnRenamed("source", "_s")
     return rows.join(cut, F.col("source").eqNullSafe(F.col("_s"))).select(
-        "doc_id", "place", "size", "source", "source_size", "target",
-        (F.col("rounds") * F.col("size") + more).alias("taken"))
+        "doc_id", "size", "source", "source_size", "target", _taken(F.col("size"), F.col("place")).alias("taken"))
+
+
+def mix_thresholds(rows: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
+                   max_repeats: float = MAX_REPEATS) -> DataFrame:
+    """The thresholds of every source of measured documents."""
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return _thresholds(rows, source_targets(sizes, weights, share, max_repeats))
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -125,25 +138,21 @@ def first_words(text: Column, n: Column) -> Column:
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it.
 
-    The columns of ``docs`` and ``copy`` (1, 2, ...), which replaces a column of that name.  The last copy of a
-    boundary document is cut after the words that the mix still takes.
-    Documents of which nothing is taken are left out.
+    The columns of ``docs`` and ``copy`` (1, 2, ...), which replaces a column
+    of that name.  The last copy of a boundary document is cut after the words
+    that the mix still takes.  Documents of which nothing is taken are left out.
     """
-    plan = plan_mix(docs, **options)
-    doc_id, place, size, taken, key = free_names(docs, "_id", "_place", "_size", "_taken", "_key")
-    changed = saved(plan.where(F.col("taken") != F.col("size")).select(
-        F.col("doc_id").alias(doc_id), F.col("place").alias(place), F.col("size").alias(size), F.col("taken").alias(taken),
-    ).distinct(), "mix-taken")
-    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(
-        changed, F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col(key) == F.col(place)), "left")
-    all_words, wanted = F.coalesce(size, F.lit(1)), F.coalesce(taken, F.lit(1))
-    left = wanted - (F.col("copy") - 1) * all_words
-    text = F.when(left < all_words, first_words(F.col("text"), left)).otherwise(F.col("text"))
-    return (
-        joined.where((wanted > 0) & F.col("text").isNotNull())
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(wanted / all_words).cast("int"))))
-        .withColumn("text", text).select(*[c for c in docs.columns if c.lower() != "copy"], "copy")
-    )
+    with Scratch(docs.sparkSession) as scratch:
+        cut = mix_thresholds(scratch.save(_measured(docs), "mix-sizes"), **options)
+    documents = F.struct(*docs.columns)  # keeps their names apart from those of the thresholds
+    rows = docs.select(documents.alias("doc"), n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("place"))
+    rows = rows.join(cut, F.col("doc.source").eqNullSafe(F.col("source"))).select(
+        "doc", "size", _taken(F.col("size"), F.col("place")).alias("taken")).where("taken > 0")
+    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    text = F.when(left < F.col("size"), first_words(F.col("doc.text"), left)).otherwise(F.col("doc.text"))
+    return rows.withColumn("copy", F.explode(copies)).select(
+        *[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "copy"], "copy")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ carries a group once; candidate group pairs are filtered by size and by where
 their first common shingle stands, expanded into their members, and verified on
 the whole sets.
 
-Links are found in two passes.  The first verifies, for every shared shingle,
+Links are found in passes.  The first ones verify, for every shared shingle,
 documents that are neighbours in an arbitrary order, which already connects
-large clusters; the second verifies every remaining pair between clusters.  So
+large clusters; the last verifies every remaining pair between clusters.  So
 no pair that could join two clusters is skipped, but a cluster of thousands of
 copies doesn't cost millions of comparisons.
 """
@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rivulet.llm.common import free_names, if_small, saved, slices
+from rivulet.llm.common import Scratch, free_names, if_small, saved, slices
 from rivulet.llm.components import connected_components
 from rivulet.llm.shingles import mixed, shingle_sets
 from rivulet.sources.tables import read_table
@@ -35,7 +35,8 @@ PERCENT = 75
 # Shingles are counted in 2**20 cells; the counts only order the shingles, so sharing a cell is harmless.
 CELL_BITS = 20
 _BLOCKS = 64
-_NEIGHBOURS = 3
+_NEIGHBOURS = 6
+_PASSES = 2
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -102,7 +103,7 @@ def prefixes(docs: DataFrame, counts: np.ndarray, percent: int = PERCENT) -> Dat
         emit, "doc_id long, n long, class long, group long, prefix array<bigint>")
 
 
-def _postings(rows: DataFrame) -> DataFrame:
+def _postings(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """(``token``, ``class``, ``n``, ``at``) for prefix shingles that several groups share, and for groups with several members."""
     heads = rows.where(F.size("prefix") > 0)
     tokens = heads.select(F.posexplode("prefix").alias("at", "token"), "group", "n").repartition("token")
@@ -111,11 +112,11 @@ def _postings(rows: DataFrame) -> DataFrame:
         tokens.withColumn("_low", F.min("group").over(token)).withColumn("_high", F.max("group").over(token))
         .where("_low != _high").select("token", "group", "n", "at").distinct()
     )
-    shared = saved(shared, "shared-shingles")
-    members = saved(heads.select("group", "class", "n").distinct(), "group-members")
+    shared = scratch.save(shared, "shared-shingles")
+    members = scratch.save(heads.select("group", "class", "n").distinct(), "group-members")
     crowded = members.groupBy("group").agg(F.min("class").alias("_low"), F.max("class").alias("_high")).where("_low != _high")
     inside = members.join(crowded.select("group"), "group").select(F.col("group").alias("token"), "class", "n", F.lit(0).alias("at"))
-    return saved(shared.join(members.select("group", "class"), "group").select("token", "class", "n", "at").union(inside), "postings")
+    return scratch.save(shared.join(members.select("group", "class"), "group").select("token", "class", "n", "at").union(inside), "postings")
 
 
 def _may_link(percent: int, a: str = "a", b: str = "b"):
@@ -146,10 +147,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "_x", "_y").mapInArrow(check, "a long, b long")
 
 
-def _class_sets(docs: DataFrame, rows: DataFrame, postings: DataFrame) -> DataFrame:
+def _class_sets(docs: DataFrame, rows: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
     """The whole shingle set of every class that has a candidate, from one of its documents."""
     wanted = rows.join(postings.select("class").distinct(), "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    wanted = if_small(saved(wanted, "candidates"))
+    wanted = if_small(scratch.save(wanted, "candidates"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # an id that many rows share brings a set once per task
@@ -163,37 +164,57 @@ def _class_sets(docs: DataFrame, rows: DataFrame, postings: DataFrame) -> DataFr
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(
         wanted.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return saved(texts.select("text").mapInArrow(emit, "class long, shingles array<bigint>"), "candidate-sets")
-
-
-def similar_classes(docs: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
-    """(rows, components): ``doc_id``, ``n`` and ``class`` of every row; the component of every class that has links."""
-    rows = saved(prefixes(docs, shingle_counts(docs), percent), "prefixes")
-    postings = _postings(rows)
-    sets = _class_sets(docs, rows, postings)
-    pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-
-    order = Window.partitionBy("token").orderBy(F.xxhash64("class"), "class")
-    near = postings.select("token", F.col("class").alias("a"), F.col("n").alias("a_n"), F.col("at").alias("a_at"), *[
-        F.lead(F.struct("class", "n", "at"), k).over(order).alias(f"_{k}") for k in range(1, _NEIGHBOURS + 1)])
-    near = near.withColumn("_b", F.explode(F.array(*[F.col(f"_{k}") for k in range(1, _NEIGHBOURS + 1)]))).select(
-        "a", "a_n", "a_at", F.col("_b.class").alias("b"), F.col("_b.n").alias("b_n"), F.col("_b.at").alias("b_at"))
-    first = saved(_verified(near.where(_may_link(percent)).where("a != b").select(*pair).distinct(), sets, percent), "links")
-
-    component = connected_components(first)
-    placed = postings.join(component, postings["class"] == component["node"], "left").select(
-        "token", "class", "n", "at", F.coalesce("component", "class").alias("c"))
-    placed = saved(placed, "placed-postings")
-    # Of each shingle's documents, those outside its largest cluster are compared with all others.
+    return scratch.save(texts.select("text").mapInArrow(emit, "class long, shingles array<bigint>"), "candidate-sets")
+
+
+def _near_pairs(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Candidate pairs of different clusters that stand next to each other in some order of a shingle's documents."""
+    order = Window.partitionBy("token").orderBy(F.xxhash64("class", F.lit(turn)), "class")
+    next_ones = F.array(*[F.lead(F.struct("class", "n", "at", "c"), k).over(order) for k in range(1, _NEIGHBOURS + 1)])
+    pairs = placed.select("token", *_sided("a"), next_ones.alias("_next")).withColumn("_b", F.explode("_next"))
+    return pairs.select(*[F.col(f"a_{x}") for x in _FIELDS], *[F.col("_b")[x].alias(f"b_{x}") for x in _FIELDS]).where(
+        (F.col("a_c") != F.col("b_c")) & _may_link(percent))
+
+
+def _remaining_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """All candidate pairs of different clusters.
+
+    Of a shingle's documents, those outside its largest cluster are compared with all others, so the
+    documents of one cluster never meet each other.
+    """
     main = placed.groupBy("token", "c").agg(F.count("*").alias("_k")).groupBy("token").agg(
         F.max_by("c", F.struct("_k", "c")).alias("main"), F.count("*").alias("clusters")).where("clusters > 1")
     placed = placed.join(main, "token")
-    outside = placed.where("c != main").select("token", *[F.col(x).alias(f"a_{x}") for x in ("class", "n", "at", "c")])
-    others = placed.select("token", "main", *[F.col(x).alias(f"b_{x}") for x in ("class", "n", "at", "c")])
-    rest = outside.join(others, "token").where((F.col("a_c") != F.col("b_c")) & _may_link(percent)).where(
-        "b_c = main or a_class < b_class").select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).select(*pair).distinct()
-    second = saved(_verified(rest, sets, percent), "links")
-    return rows.select("doc_id", "n", "class"), saved(connected_components(first.union(second)), "components")
+    outside = placed.where("c != main").select("token", *_sided("a"))
+    others = placed.select("token", "main", *_sided("b"))
+    return outside.join(others, "token").where((F.col("a_c") != F.col("b_c")) & _may_link(percent)).where(
+        "b_c = main or a_class < b_class")
+
+
+_FIELDS = ("class", "n", "at", "c")
+
+
+def _sided(side: str) -> list[Column]:
+    return [F.col(x).alias(f"{side}_{x}") for x in _FIELDS]
+
+
+def _components(docs: DataFrame, rows: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """(``node``, ``component``) for every class that has links."""
+    postings = _postings(rows, scratch)
+    sets = _class_sets(docs, rows, postings, scratch)
+    links = component = None
+    for turn in range(_PASSES + 1):
+        if component is None:
+            placed = postings.withColumn("c", F.col("class"))
+        else:
+            placed = scratch.save(postings.join(component, postings["class"] == component["node"], "left").select(
+                "token", "class", "n", "at", F.coalesce("component", "class").alias("c")), "placed-postings")
+        pairs = _near_pairs(placed, turn, percent) if turn < _PASSES else _remaining_pairs(placed, percent)
+        pairs = pairs.select(F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b")).distinct()
+        found = scratch.save(_verified(pairs, sets, percent), "links")
+        links = found if links is None else links.union(found)
+        component = connected_components(links, scratch)
+    return component
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -205,14 +226,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     no links; rows without an id are linked but never name a component unless
     all its rows lack one.
     """
-    rows, components = similar_classes(docs, percent)
-    smallest = saved(rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("least")), "class-ids").join(
-        components, F.col("class") == F.col("node"), "left").select("class", "least", F.coalesce("component", "class").alias("c"))
-    named = saved(smallest.groupBy("c").agg(F.min("least").alias("component_id")).join(smallest, "c").select(
-        F.col("class").alias("_class"), "component_id"), "class-components")
-    return rows.join(named, (F.col("class") == F.col("_class")) & (F.col("n") > 0), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    with Scratch(docs.sparkSession) as scratch:
+        rows = scratch.save(prefixes(docs, shingle_counts(docs), percent), "prefixes")
+        components = _components(docs, rows, percent, scratch)
+        ids = scratch.save(rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("least")), "class-ids")
+        placed = scratch.save(ids.join(components, F.col("class") == F.col("node"), "left").select(
+            "class", "least", F.coalesce("component", "class").alias("c")), "class-clusters")
+        named = scratch.save(placed.groupBy("c").agg(F.min("least").alias("component_id")).join(placed, "c").select(
+            F.col("class").alias("_class"), "component_id"), "class-components")
+        return saved(rows.join(named, (F.col("class") == F.col("_class")) & (F.col("n") > 0), "left").select(
+            "doc_id", F.col("n").alias("n_shingles"),
+            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")), "near-duplicates")
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -222,9 +246,9 @@ def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     found = near_duplicates(docs, percent)
     [other] = free_names(docs, "_id")
-    extra = saved(found.where((F.col("n_shingles") > 0) & ~F.col("doc_id").eqNullSafe(F.col("component_id")))
-                  .select(F.col("doc_id").alias(other)).distinct(), "duplicates")
-    repeated = saved(found.where("n_shingles > 0").groupBy(F.col("doc_id").alias(other)).count().where("count > 1").select(other), "repeated-ids")
+    extra = if_small(saved(found.where((F.col("n_shingles") > 0) & ~F.col("doc_id").eqNullSafe(F.col("component_id")))
+                  .select(F.col("doc_id").alias(other)).distinct(), "duplicates"))
+    repeated = if_small(saved(found.where("n_shingles > 0").groupBy(F.col("doc_id").alias(other)).count().where("count > 1").select(other), "repeated-ids"))
     same_id = F.col("doc_id").eqNullSafe(F.col(other))
     unique = docs.join(extra, same_id, "left_anti")
     return unique.join(repeated, same_id, "left_anti").unionByName(
