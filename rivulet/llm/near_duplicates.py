@@ -66,7 +66,10 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
     parts = docs.select("text").mapInArrow(count, "block int, cells array<smallint>, counts array<bigint>")
     sums = parts.groupBy("block").applyInArrow(add, "block int, counts array<bigint>").toPandas()
-    return np.concatenate(list(sums.sort_values("block")["counts"])).clip(max=2**31 - 1).astype(np.int32)
+    total = np.zeros((_BLOCKS, width), dtype=np.int32)
+    for block, counts in zip(sums["block"], sums["counts"], strict=True):
+        total[block] = np.minimum(counts, 2**31 - 1)
+    return total.ravel()
 
 
 def _set_hash(hashes: np.ndarray) -> int:
