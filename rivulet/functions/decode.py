@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 JSON_BLANKS = " \t\n\r"
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _T, _V = "__dec_text", "__dec_variant"
+_END = "end-of-payload"
 
 
 def utf8_text(value: Column) -> Column:
@@ -37,15 +38,20 @@ def _json_type(variant: Column, path: str) -> Column:
 
 
 def _parsed(df: DataFrame, value: str) -> DataFrame:
+    """Add the trimmed text and its JSON value.
+
+    The parser stops after the first value and accepts whatever follows, so
+    the text is parsed as the first of two array elements: anything after the
+    value breaks the array or moves the second element.
+    """
     d = df.withColumn(_T, F.btrim(utf8_text(F.col(value)), F.lit(JSON_BLANKS)))
-    return d.withColumn(_V, F.try_parse_json(_T))
+    d = d.withColumn(_V, F.try_parse_json(F.concat(F.lit("["), F.col(_T), F.lit(f',"{_END}"]'))))
+    alone = F.try_variant_get(F.col(_V), "$[1]", "string") == _END
+    return d.withColumn(_V, F.when(alone, F.try_variant_get(F.col(_V), "$[0]", "variant")))
 
 
 def _is_object() -> Column:
-    return F.coalesce(
-        F.startswith(F.schema_of_variant(F.col(_V)), F.lit("OBJECT")) & F.endswith(F.col(_T), F.lit("}")),
-        F.lit(False),
-    )
+    return F.coalesce(F.startswith(F.schema_of_variant(F.col(_V)), F.lit("OBJECT")), F.lit(False))
 
 
 def with_json_int(df: DataFrame, value: str, field: str, out: str) -> DataFrame:

@@ -33,8 +33,7 @@ def _nearest(dims: Sequence[str], centres: Sequence[Centre]) -> Column:
     return best
 
 
-def kmeans(points: DataFrame, dims: Sequence[str], start: Sequence[Centre], weight: str | None = None,
-           max_rounds: int = 100) -> tuple[list[Centre], list[int], DataFrame]:
+def kmeans(points: DataFrame, dims: Sequence[str], start: Sequence[Centre], weight: str | None = None) -> tuple[list[Centre], list[int], DataFrame]:
     """Cluster ``points`` from the ``start`` centres until no assignment changes.
 
     Returns the final centres, the weight of points assigned to each, and a
@@ -45,7 +44,7 @@ def kmeans(points: DataFrame, dims: Sequence[str], start: Sequence[Centre], weig
     pts = pts.cache()
     centres = [tuple(float(x) for x in c) for c in start]
     prev: list[Centre] | None = None
-    for _ in range(max_rounds):
+    while True:
         cluster = _nearest(dims, centres)
         changed = F.lit(0) if prev is None else F.when(cluster != _nearest(dims, prev), F.col("_w")).otherwise(0)
         stats = pts.withColumn("_c", cluster).groupBy("_c").agg(

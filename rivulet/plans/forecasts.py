@@ -15,7 +15,7 @@ from rivulet.functions.time import floor_time
 from rivulet.operators.routing import route, unrouted
 from rivulet.operators.rows import once_per
 from rivulet.sources.queues import read_queue, write_queues
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, work_dir
 
 WEATHER_TYPES = ("sunny", "rainy", "snowy", "cloudy")
 
@@ -63,9 +63,11 @@ def decode_forecast(df: DataFrame) -> DataFrame:
 
 
 def forecast_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per forecast and destination queue, decoded."""
-    routed = route(forecast_messages(spark, data_dir), bindings(spark, data_dir), use_default_exchange=False)
-    return routed.select("queue", "message_id", "sender", "published_at", "weather", "degrees")
+    """Deliver every forecast to its queues, then read all queues back: one decoded row per forecast and queue."""
+    queue_dir = work_dir(spark, "queues")
+    deliver_forecasts(spark, data_dir, queue_dir)
+    schema = StructType([*MESSAGE_SCHEMA.fields, StructField("queue", StringType())])
+    return decode_forecast(spark.read.schema(schema).parquet(queue_dir)).select("queue", "message_id", "sender", "published_at", "weather", "degrees")
 
 
 def deliver_forecasts(spark: SparkSession, data_dir: str, queue_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from rivulet.functions.text import nfkc_casefold
 from rivulet.operators.kmeans import kmeans
 from rivulet.sources.files import write_documents
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, work_dir
 
 START_CENTRES = ((2.0, 2.0), (5.0, 5.0), (9.0, 9.0))
 
@@ -24,13 +24,16 @@ def as_documents(rows: DataFrame) -> DataFrame:
     return rows.select("kind", "color", dims.alias("dimensions"))
 
 
-def fruit_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_documents(fruit_rows(spark, data_dir))
-
-
 def load_documents(spark: SparkSession, data_dir: str, collection: str, fmt: str = "json") -> None:
     """Append the documents to a collection folder; no id is assigned, so repeats stay."""
-    write_documents(fruit_document_load(spark, data_dir), collection, fmt)
+    write_documents(as_documents(fruit_rows(spark, data_dir)), collection, fmt)
+
+
+def fruit_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all fruit documents into a new collection and return what it holds."""
+    collection = work_dir(spark, "fruit-documents")
+    load_documents(spark, data_dir, collection, "parquet")
+    return spark.read.parquet(collection)
 
 
 def fruit_dimension_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,11 @@ def keyed_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_notes(spark, data_dir)
+    """Publish the keyed notes to a folder partitioned by topic partition, and return what it holds."""
+    target = work_dir(spark, "keyed-notes")
+    notes = keyed_notes(spark, data_dir)
+    notes.write.partitionBy("partition").parquet(target)
+    return spark.read.schema(notes.schema).parquet(target).select(*notes.columns)
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

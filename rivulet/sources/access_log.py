@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# The quoted fields match possessively: without backtracking, their length costs no stack.
 LINE_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) (\S+)" ([0-9]+) ([0-9]+|-) '
-    r'"((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"\z'
+    r'"((?:[^"\\]|\\.)*+)" "((?:[^"\\]|\\.)*+)"\z'
 )
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 FIELDS = ("client_ip", "ident", "auth_user", "time", "method", "target", "protocol", "status", "bytes",

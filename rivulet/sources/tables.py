@@ -43,9 +43,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="rivulet-")
+    elif "://" not in base and not spark.sparkContext.master.startswith("local"):
+        # name the cluster's default file system, which Python code on executors doesn't know
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+        full = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+        base = full.replace("file:/", "file:///", 1) if full.startswith("file:/") and "://" not in full else full
     return f"{base.rstrip('/')}/rivulet/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def latest_snapshot(spark: SparkSession, table: str, below: int | None = None) -> str | None:
     """Path of the newest complete version of a snapshot table (below version ``below``
     when given), or None when it has none."""
@@ -55,7 +66,8 @@ def latest_snapshot(spark: SparkSession, table: str, below: int | None = None) -
     if not fs.exists(hpath):
         return None
     versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("v=")
+        (s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("v=")),
+        key=lambda v: int(v.removeprefix("v=")),
     )
     done = [v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{v}/_SUCCESS"))]
     if below is not None:

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from rivulet.sources.tables import stream_source
+from rivulet.functions.hashing import crc32_partition
+from rivulet.sources.tables import path_exists, stream_source
 
 ENVELOPE = StructType([
     StructField("key", BinaryType()),
@@ -64,20 +65,22 @@ def as_text_records(df: DataFrame) -> DataFrame:
 
 
 def _next_offset(spark: SparkSession, target: str) -> int:
-    try:
-        row = spark.read.schema(ENVELOPE).parquet(target).agg(F.max("offset")).first()
-    except Exception:  # no topic folder yet
+    if not path_exists(spark, target):
         return 0
+    row = spark.read.schema(ENVELOPE).parquet(target).agg(F.max("offset")).first()
     return 0 if row is None or row[0] is None else int(row[0]) + 1
 
 
-def publish(df: DataFrame, target: str, topic: str, kafka_servers: str | None = None) -> None:
+def publish(df: DataFrame, target: str, topic: str, kafka_servers: str | None = None,
+            partitions: int = 3) -> None:
     """Publish rows with ``key`` (nullable), ``value`` and optional ``partition`` (batch).
 
     To Kafka when ``kafka_servers`` is given.  Otherwise the records are
     appended to the topic folder ``target`` as envelopes partitioned by
     partition; each gets a unique offset above the folder's current end (the
-    log may have gaps, as a compacted log does) and log-append time.
+    log may have gaps, as a compacted log does) and log-append time.  Without a
+    partition column, a keyed record goes to the partition of its key's CRC-32
+    and the others are spread over all ``partitions``.
     """
     out = df.select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
@@ -88,7 +91,8 @@ def publish(df: DataFrame, target: str, topic: str, kafka_servers: str | None =
             "kafka.bootstrap.servers", kafka_servers).save()
         return
     if "partition" not in out.columns:
-        out = out.withColumn("partition", F.pmod(F.xxhash64("value"), F.lit(1)).cast("int"))
+        out = out.withColumn("partition", F.coalesce(
+            crc32_partition(F.col("key"), partitions), F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int")))
     base = _next_offset(out.sparkSession, target)
     out = (out.withColumn("topic", F.lit(topic))
            .withColumn("offset", F.lit(base) + F.monotonically_increasing_id())

@@ -63,10 +63,15 @@ def _hold(until_ms: int):
         holds = []
         for sec, temp in zip(rows["sec"].tolist(), rows["temperature"].tolist()):
             if held is not None:
-                holds.append((held[1], sec - held[0]))
+                holds.append((held[1], min(sec, until_sec) - min(held[0], until_sec)))
             held = (sec, temp)
-        state.update(held)
-        state.setTimeoutTimestamp(until_ms)
+        if state.getCurrentWatermarkMs() < until_ms:
+            state.update(held)
+            state.setTimeoutTimestamp(until_ms)
+        else:  # a timer in the past isn't allowed, and nothing can follow before the end
+            if state.exists:
+                state.remove()
+            holds.append((held[1], max(until_sec - held[0], 0)))
         yield _firings(sender, holds)
 
     return step

@@ -74,12 +74,15 @@ def ingest_run_events(spark: SparkSession, source: str, table: str, quarantine:
 
 def temperature_outbox(spark: SparkSession, source: str, outbox: str, quarantine: str, checkpoint: str,
                        schema: StructType, max_files_per_trigger: int | None = None) -> None:
-    """Temperature messages to one trigger request per rule firing, with a stable request id."""
+    """Temperature messages to one trigger request per rule firing, with a stable request id.
+
+    Late messages count like any other: the dedupe remembers every message id.
+    """
     from rivulet.plans.sensors import decode_temperature_rows, trigger_requests
 
     m = _stream(spark, source, schema, max_files_per_trigger).where(
         (F.col("exchange") == "") & (F.col("routing_key") == "temperature"))
-    m = m.withWatermark("published_at", "1 hour").dropDuplicates(["message_id", "published_at"])
+    m = m.dropDuplicates(["message_id", "published_at"])
     d = decode_temperature_rows(m.select("message_id", "sender", "published_at", "body"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -135,14 +138,14 @@ def latest_temperature_state(spark: SparkSession, source: str, table: str, check
                              max_files_per_trigger: int | None = None) -> None:
     """Keep the per-sensor latest-temperature table current, one upsert per micro-batch.
 
-    Messages are deduplicated by id within a one-hour watermark before the
-    merge, so a redelivered message counts once.
+    Messages are deduplicated by id before the merge, however late a repeat
+    arrives, so a redelivered message counts once and a late one still counts.
     """
     from rivulet.plans.sensors import merge_latest_temperatures
 
     m = _stream(spark, source, schema, max_files_per_trigger).where(
         (F.col("exchange") == "") & (F.col("routing_key") == "temperature"))
-    m = m.withWatermark("published_at", "1 hour").dropDuplicates(["message_id", "published_at"])
+    m = m.dropDuplicates(["message_id", "published_at"])
 
     def run(batch: DataFrame, batch_id: int) -> None:
         merge_latest_temperatures(spark, table, batch, version=batch_id)
