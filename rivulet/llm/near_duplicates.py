@@ -150,9 +150,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "_x", "_y").mapInArrow(check, "a long, b long")
 
 
-def _class_sets(docs: DataFrame, rows: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
-    """The whole shingle set of every class that has a candidate, from one of its documents."""
-    wanted = rows.join(postings.select("class").distinct(), "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+def _class_sets(docs: DataFrame, rows: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+    """The whole shingle set of every wanted ``class``, from one of its documents."""
+    wanted = rows.join(wanted.distinct(), "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     wanted = if_small(scratch.save(wanted, "candidates"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,19 +201,26 @@ def _sided(side: str) -> list[Column]:
     return [F.col(x).alias(f"{side}_{x}") for x in _FIELDS]
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Every pair once, as ``a`` < ``b``."""
+    return pairs.select(F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b")).distinct()
+
+
 def _components(docs: DataFrame, rows: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """(``node``, ``component``) for every class that has links."""
     postings = _postings(rows, scratch)
-    sets = _class_sets(docs, rows, postings, scratch)
+    placed = postings.withColumn("c", F.col("class"))
+    pairs = scratch.save(_ordered(_near_pairs(placed, 0, percent)), "pairs")
+    # Only shingles with more documents than a neighbourhood can bring pairs later that aren't there yet.
+    crowded = postings.groupBy("token").count().where(F.col("count") > _NEIGHBOURS + 1).select("token")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).union(postings.join(crowded, "token").select("class"))
+    sets = _class_sets(docs, rows, wanted, scratch)
     links = component = None
     for turn in range(_PASSES + 1):
-        if component is None:
-            placed = postings.withColumn("c", F.col("class"))
-        else:
+        if component is not None:
             placed = scratch.save(postings.join(component, postings["class"] == component["node"], "left").select(
                 "token", "class", "n", "at", F.coalesce("component", "class").alias("c")), "placed-postings")
-        pairs = _near_pairs(placed, turn, percent) if turn < _PASSES else _remaining_pairs(placed, percent)
-        pairs = pairs.select(F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b")).distinct()
+            pairs = _ordered(_near_pairs(placed, turn, percent) if turn < _PASSES else _remaining_pairs(placed, percent))
         found = scratch.save(_verified(pairs, sets, percent), "links")
         links = found if links is None else links.union(found)
         component = connected_components(links, scratch)
