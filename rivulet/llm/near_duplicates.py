@@ -132,9 +132,10 @@ def _may_link(percent: int, a: str = "a", b: str = "b"):
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
-    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("_x"))
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("_y"))
+    """Of written pairs (``a``, ``b``) those whose whole sets are similar enough."""
+    pairs = if_small(pairs)  # the sets that no pair needs are then left where they are
+    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("_x")).join(pairs, "a")
+    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("_y")).join(pairs, "b")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +148,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "_x", "_y").mapInArrow(check, "a long, b long")
+    return left.join(right, ["a", "b"]).select("a", "b", "_x", "_y").mapInArrow(check, "a long, b long")
 
 
 def _class_sets(docs: DataFrame, rows: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
@@ -220,7 +221,8 @@ def _components(docs: DataFrame, rows: DataFrame, percent: int, scratch: Scratch
         if component is not None:
             placed = scratch.save(postings.join(component, postings["class"] == component["node"], "left").select(
                 "token", "class", "n", "at", F.coalesce("component", "class").alias("c")), "placed-postings")
-            pairs = _ordered(_near_pairs(placed, turn, percent) if turn < _PASSES else _remaining_pairs(placed, percent))
+            more = _near_pairs(placed, turn, percent) if turn < _PASSES else _remaining_pairs(placed, percent)
+            pairs = scratch.save(_ordered(more), "pairs")
         found = scratch.save(_verified(pairs, sets, percent), "links")
         links = found if links is None else links.union(found)
         component = connected_components(links, scratch)
