@@ -3,14 +3,14 @@
 A byte goes if any string of 200 bytes around it also starts somewhere else.
 Sorting the suffixes at all positions would move many times the corpus, so
 positions are sampled first, as a difference cover would, but by content: the
-anchor of a 200-byte string is the place of its smallest 48-byte hash.  Equal
+anchor of a 200-byte string is the place of its smallest 96-byte hash.  Equal
 strings have equal anchors, and one anchor serves all strings in a row that
-share it, about one position in eighty.
+share it, about one position in fifty.
 
 The stretch of text that an anchor serves is named by its hash.  If the name
 occurs again, all strings in the stretch are repeated.  Only where stretches
 around the same anchor differ, at the edges of repeated passages, the strings
-are named and counted one by one.
+are named and counted one by one.  Names have 64 bits.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from rivulet.llm.common import Scratch, saved, slices
+from rivulet.llm.common import Scratch, if_small, saved, slices
 from rivulet.llm.shingles import mixed, powers
 from rivulet.sources.tables import read_table
 
 PASSAGE_BYTES = 200
-_CORE = 48
+_CORE = 96
 _BLOCK = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
 _BASE = 0xD1342543DE82EF95
@@ -81,26 +82,26 @@ def _bytes_of(column: pa.Array) -> list[bytes]:
     return [(t or "").encode("utf-8", "surrogatepass") for t in column.to_pylist()]
 
 
-_TEXT_KEY = "struct<a: bigint, b: int>"
-
-
 def _with_key(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and a key that equal texts share."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", text.alias("text"), F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b")).alias("key"))
+    return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"))
 
 
 def _stretch_rows(docs: DataFrame, size: int) -> DataFrame:
+    """The stretches of every text, of copies within a task only once."""
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for part in slices(batches, "text"):
-            found = [(i, block) for i, text in enumerate(_bytes_of(part.column("text"))) for block in stretches(text, size)]
-            if found:
-                owner = np.repeat([i for i, _ in found], [len(b[0]) for _, b in found])
-                columns = [np.concatenate(c) for c in zip(*[b for _, b in found], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(owner)), *map(pa.array, columns)], ["key", "anchor", "name", "first", "last"])
+            for key, text in zip(part.column("key").to_pylist(), _bytes_of(part.column("text")), strict=True):
+                if key not in seen:
+                    seen.add(key)
+                    for anchor, name, first, last in stretches(text, size):
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                            np.full(len(first), key), anchor, name, first, last)], ["key", "anchor", "name", "first", "last"])
 
-    return docs.select("key", "text").mapInArrow(emit, f"key {_TEXT_KEY}, anchor long, name long, first long, last long")
+    return docs.select("key", "text").mapInArrow(emit, "key long, anchor long, name long, first long, last long")
 
 
 def _string_rows(ranges: DataFrame, size: int) -> DataFrame:
@@ -119,7 +120,7 @@ def _string_rows(ranges: DataFrame, size: int) -> DataFrame:
                             [part.column("key").take(pa.array(np.full(len(starts), i))), pa.array(starts + offset),
                              pa.array(_Spans(data)(starts, starts + size).astype(np.int64))], ["key", "first", "name"])
 
-    return ranges.select("key", "text", "ranges").mapInArrow(emit, f"key {_TEXT_KEY}, first long, name long")
+    return ranges.select("key", "text", "ranges").mapInArrow(emit, "key long, first long, name long")
 
 
 def repeated_starts(docs: DataFrame, scratch: Scratch, size: int = PASSAGE_BYTES) -> DataFrame:
@@ -127,19 +128,23 @@ def repeated_starts(docs: DataFrame, scratch: Scratch, size: int = PASSAGE_BYTES
 
     ``docs`` has ``key`` and ``text``.
     """
-    rows = scratch.save(_stretch_rows(docs, size), "stretches")
-    # A name is repeated if two texts or two places have it; copies of a text are counted before the shuffle.
-    names = scratch.save(rows.groupBy("anchor", "name").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one")), "names")
-    edges = names.groupBy("anchor").agg(F.count("*").alias("_names"), F.min("n").alias("_n")).where("_names > 1 and _n = 1").select("anchor")
-    single = names.join(edges, "anchor").select("one.*")
-    # Of each distinct stretch around such an anchor, one text names its strings.
-    ranges = scratch.save(single.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "edge-ranges")
-    texts = docs.dropDuplicates(["key"]).select(F.col("key").alias("_key"), "text")
-    strings = scratch.save(_string_rows(ranges.join(texts, F.col("key") == F.col("_key")), size), "edge-strings")
-    again = strings.groupBy("name").count().where("count > 1").select("name")
-    whole = rows.join(names.where("n > 1").select("anchor", "name"), ["anchor", "name"]).select("key", "first", "last")
-    return scratch.save(whole.union(strings.join(again, "name").select("key", "first", F.col("first").alias("last"))).groupBy("key").agg(
-        F.collect_set(F.struct("first", "last")).alias("ranges")), "repeated-starts")
+    # All strings of a text that occurs twice are repeated; elsewhere, copies need to count only once.
+    copies = docs.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("bytes")).where(
+        (F.col("n") > 1) & (F.col("bytes") >= size)).select("key", F.lit(0).cast("long").alias("first"), (F.col("bytes") - size).cast("long").alias("last"))
+    anchor, name = Window.partitionBy("anchor"), Window.partitionBy("anchor", "name")
+    rows = _stretch_rows(docs, size).repartition("anchor").withColumns({
+        "n": F.count("*").over(name), "turn": F.row_number().over(name.orderBy("key", "first"))})
+    rows = rows.withColumn("edge", (F.min("name").over(anchor) != F.max("name").over(anchor)) & (F.min("n").over(anchor) == 1))
+    rows = scratch.save(rows.where("n > 1 or edge").drop("anchor", "name"), "stretches")
+    # Of each distinct stretch around an anchor where they differ, one text names its strings.
+    ranges = scratch.save(rows.where("edge and turn = 1").groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "edge-ranges")
+    wanted = if_small(ranges.select(F.col("key").alias("_key")))
+    texts = docs.join(wanted, F.col("key") == F.col("_key"), "left_semi").dropDuplicates(["key"]).withColumnRenamed("key", "_key")
+    strings = _string_rows(ranges.join(texts, F.col("key") == F.col("_key")), size)
+    again = strings.withColumn("n", F.count("*").over(Window.partitionBy("name"))).where("n > 1").select(
+        "key", "first", F.col("first").alias("last"))
+    return rows.where("n > 1").select("key", "first", "last").union(again).union(copies).groupBy("key").agg(
+        F.collect_set(F.struct("first", "last")).alias("ranges"))
 
 
 def remove_repeated(docs: DataFrame, size: int = PASSAGE_BYTES) -> DataFrame:
