@@ -17,7 +17,7 @@ copies doesn't cost millions of comparisons.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -131,26 +131,48 @@ def _may_link(percent: int, a: str = "a", b: str = "b"):
             & ((100 + percent) * rest >= percent * (of(a, "n") + of(b, "n"))))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of written pairs (``a``, ``b``) those whose whole sets are similar enough."""
+def _sketch(hashes: np.ndarray) -> bytes:
+    """Shingles counted by their leading bits, two to four in a cell: a sixteenth of the set's size or less."""
+    bits = max(len(hashes).bit_length() - 2, 0)
+    cells = (hashes >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def _common_at_most(x: pa.Scalar, y: pa.Scalar) -> tuple[int, int]:
+    """From two sketches: how many shingles the sets can share, and the sum of their sizes."""
+    short, long = sorted((np.frombuffer(s.as_buffer(), dtype=np.uint8).astype(np.int64) for s in (x, y)), key=len)
+    long = long.reshape(len(short), -1).sum(axis=1)
+    return int(np.minimum(short, long).sum()), int(short.sum() + long.sum())
+
+
+def _common(x: pa.Scalar, y: pa.Scalar) -> tuple[int, int]:
+    """How many shingles two sets share, and the sum of their sizes."""
+    both = np.concatenate([x.values.to_numpy(), y.values.to_numpy()])
+    both.sort()
+    return int(np.count_nonzero(both[1:] == both[:-1])), len(both)
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, column: str, common: Callable[[pa.Scalar, pa.Scalar], tuple[int, int]], percent: int) -> DataFrame:
+    """Of written pairs (``a``, ``b``) those that are similar enough by what ``common`` says of one column of their sets."""
     pairs = if_small(pairs)  # the sets that no pair needs are then left where they are
-    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("_x")).join(pairs, "a")
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("_y")).join(pairs, "b")
+    left = sets.select(F.col("class").alias("a"), F.col(column).alias("_x")).join(pairs, "a")
+    right = sets.select(F.col("class").alias("b"), F.col(column).alias("_y")).join(pairs, "b")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("_x"), batch.column("_y"), strict=True):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            found = [common(x, y) for x, y in zip(batch.column("_x"), batch.column("_y"), strict=True)]
+            keep = pa.array([100 * shared >= percent * (total - shared) for shared, total in found], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(keep)
 
     return left.join(right, ["a", "b"]).select("a", "b", "_x", "_y").mapInArrow(check, "a long, b long")
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Of written pairs those whose whole sets are similar enough; sketches first rule out most others."""
+    possible = scratch.save(_similar(pairs, sets, "sketch", _common_at_most, percent), "possible-pairs")
+    return _similar(possible, sets, "shingles", _common, percent)
+
+
 def _class_sets(docs: DataFrame, rows: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
     """The whole shingle set of every wanted ``class``, from one of its documents."""
     wanted = rows.join(wanted.distinct(), "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
@@ -160,15 +182,16 @@ def _class_sets(docs: DataFrame, rows: DataFrame, wanted: DataFrame, scratch: Sc
         seen: set[int] = set()  # an id that many rows share brings a set once per task
         for part in slices(batches, "text"):
             offsets, hashes = shingle_sets(part.column("text").to_pylist())
-            sets = {_set_hash(own): own.astype(np.int64) for own in np.split(hashes, offsets[1:-1])}
+            sets = {_set_hash(own): own for own in np.split(hashes, offsets[1:-1])}
             new = [k for k in sets if k not in seen]
             seen.update(new)
             yield pa.RecordBatch.from_pydict({
-                "class": pa.array(new, pa.int64()), "shingles": pa.array([sets[k] for k in new], pa.list_(pa.int64()))})
+                "class": pa.array(new, pa.int64()), "sketch": pa.array([_sketch(sets[k]) for k in new], pa.binary()),
+                "shingles": pa.array([sets[k].astype(np.int64) for k in new], pa.list_(pa.int64()))})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(
         wanted.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return scratch.save(texts.select("text").mapInArrow(emit, "class long, shingles array<bigint>"), "candidate-sets")
+    return scratch.save(texts.select("text").mapInArrow(emit, "class long, sketch binary, shingles array<bigint>"), "candidate-sets")
 
 
 def _near_pairs(placed: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -216,15 +239,18 @@ def _components(docs: DataFrame, rows: DataFrame, percent: int, scratch: Scratch
     crowded = postings.groupBy("token").count().where(F.col("count") > _NEIGHBOURS + 1).select("token")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).union(postings.join(crowded, "token").select("class"))
     sets = _class_sets(docs, rows, wanted, scratch)
-    links = component = None
+    checked = pairs
+    component = None
     for turn in range(_PASSES + 1):
         if component is not None:
             placed = scratch.save(postings.join(component, postings["class"] == component["node"], "left").select(
                 "token", "class", "n", "at", F.coalesce("component", "class").alias("c")), "placed-postings")
             more = _near_pairs(placed, turn, percent) if turn < _PASSES else _remaining_pairs(placed, percent)
-            pairs = scratch.save(_ordered(more), "pairs")
-        found = scratch.save(_verified(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
+            pairs = scratch.save(_ordered(more).join(checked, ["a", "b"], "left_anti"), "pairs")
+            checked = checked.union(pairs)
+        links = scratch.save(_verified(pairs, sets, percent, scratch), "links")
+        if component is not None:
+            links = links.union(component.select("node", "component"))
         component = connected_components(links, scratch)
     return component
 

@@ -6,6 +6,8 @@ import io
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +104,16 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert near_duplicates.near_duplicates(empty(docs)).count() == 0
 
 
+def test_sketches_never_understate_what_sets_share():
+    rng = np.random.default_rng(7)
+    for n, m, shared in ((1, 1, 1), (1, 9, 1), (700, 800, 650), (700, 700, 0), (3, 20_000, 2), (20_000, 19_000, 15_000)):
+        both = rng.integers(0, 2**64, shared, dtype=np.uint64)
+        x, y = (np.unique(np.append(both, rng.integers(0, 2**64, k - shared, dtype=np.uint64))) for k in (n, m))
+        most, total = near_duplicates._common_at_most(*(pa.scalar(near_duplicates._sketch(s), pa.binary()) for s in (x, y)))
+        assert total == len(x) + len(y)
+        assert shared <= most <= min(len(x), len(y))
+
+
 def test_quality_is_learnt_from_labels(spark, docs):
     good = [(i, " ".join(sentence(i, 60)), 1) for i in range(200)]
     bad = [(i, " ".join(w + "***" for w in sentence(i, 60)), 0) for i in range(200, 400)]
