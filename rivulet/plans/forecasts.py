@@ -32,15 +32,6 @@ MESSAGE_SCHEMA = StructType([
 ])
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All broker messages, one per message_id (repeats and redeliveries once).
-
-    Only rows equal in (message_id, redelivered) are guaranteed copies, so
-    the dedupe is keyed by message_id rather than by whole rows.
-    """
-    return once_per(read_table(spark, data_dir, "queue_messages"), ["message_id"])
-
-
 def forecast_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast messages (exchange other than ''), one per message_id, with ``weather`` and ``degrees``.
 
@@ -103,9 +94,10 @@ def forecast_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_hourly_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed copies and body bytes per queue and hour, default exchange included."""
-    routed = route(messages(spark, data_dir).select("message_id", "exchange", "routing_key", "body",
-                                                    "published_at"),
-                   bindings(spark, data_dir), use_default_exchange=True)
+    # redeliveries repeat a message_id; only the length of a body is shuffled
+    sized = read_table(spark, data_dir, "queue_messages").select(
+        "message_id", "exchange", "routing_key", "published_at", F.octet_length("body").alias("bytes"))
+    routed = route(once_per(sized, ["message_id"]), bindings(spark, data_dir), use_default_exchange=True)
     return routed.groupBy("queue", floor_time(F.col("published_at"), 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias("bytes"))
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))

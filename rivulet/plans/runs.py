@@ -27,15 +27,24 @@ def normalise_events(raw: DataFrame) -> DataFrame:
     return e.withColumn("known", F.coalesce(F.col("status").isin(*STATUSES), F.lit(False)))
 
 
+def known_events(raw: DataFrame) -> DataFrame:
+    """Events with a known status, repeated deliveries included: enough for minima, maxima and distinct steps."""
+    return normalise_events(raw).where("known").drop("known")
+
+
 def clean_events(raw: DataFrame) -> DataFrame:
     """One row per distinct event with a known status; repeated deliveries collapse."""
-    return normalise_events(raw).where("known").drop("known").dropDuplicates(EVENT_COLUMNS)
+    return known_events(raw).dropDuplicates(EVENT_COLUMNS)
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(read_table(spark, data_dir, "run_events"))
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return known_events(read_table(spark, data_dir, "run_events"))
+
+
 def run_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return events(spark, data_dir)
 
@@ -49,7 +58,7 @@ def run_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_steps_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that succeeded in every step their job is seen with, and when the last one did."""
-    e = events(spark, data_dir).where(F.col("ts").isNotNull())
+    e = deliveries(spark, data_dir).where(F.col("ts").isNotNull())
     job_steps = e.where(F.col("step").isNotNull()).select("job", "step").distinct().groupBy("job").agg(
         F.count(F.lit(1)).cast("int").alias("steps"))
     ok = e.where(F.col("step").isNotNull() & (F.col("status") == "success")).groupBy("run_id", "job", "step").agg(
@@ -61,7 +70,7 @@ def run_all_steps_ready(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_first_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the earliest successful step (ties by step name)."""
-    e = events(spark, data_dir).where(
+    e = deliveries(spark, data_dir).where(
         F.col("step").isNotNull() & (F.col("status") == "success") & F.col("ts").isNotNull())
     first = e.groupBy("run_id").agg(F.min(F.struct("ts", "step")).alias("f"))
     return first.select("run_id", F.col("f.step").alias("step"), F.col("f.ts").alias("ts"))
@@ -69,7 +78,7 @@ def run_first_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs with a run-level start and outcome: times, outcome and duration."""
-    e = events(spark, data_dir).where(F.col("step").isNull() & F.col("ts").isNotNull())
+    e = deliveries(spark, data_dir).where(F.col("step").isNull() & F.col("ts").isNotNull())
     outcome = F.col("status").isin("success", "failure")
     g = e.groupBy("run_id").agg(
         F.max("job").alias("job"), F.max("runner").alias("runner"),
@@ -88,7 +97,7 @@ def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and UTC day of the run's first event: runs, failures, aborts and failure rate."""
-    e = events(spark, data_dir)
+    e = deliveries(spark, data_dir)
     runs = e.groupBy("run_id").agg(
         F.max("job").alias("job"), F.min("ts").alias("first_ts"),
         F.max(F.when(F.col("step").isNull() & (F.col("status") == "failure"), 1).otherwise(0)).alias("failed"),
@@ -106,7 +115,7 @@ LAST_STATUS_ORDER = ("aborted", "failure", "success", "start")
 
 def stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs with events but no run-level outcome, with their last known step and status."""
-    e = events(spark, data_dir)
+    e = deliveries(spark, data_dir)
     rank = F.array_position(F.array(*[F.lit(s) for s in LAST_STATUS_ORDER]), F.col("status"))
     # largest time first, then the status order, then the step name
     last = F.when(F.col("ts").isNotNull(), F.struct(

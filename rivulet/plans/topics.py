@@ -85,12 +85,13 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_key_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, tombstones and payload bytes per topic, key and hour of record time."""
-    r = unique_records(spark, data_dir, "key", "value", "timestamp")
+    # the length is taken before the dedupe, so no payload is shuffled; a tombstone has none
+    r = drop_copies(records(spark, data_dir).select(*RECORD_KEY, "key", "timestamp", F.octet_length("value").alias("bytes")))
     agg = r.groupBy("topic", F.col("key").cast("string").alias("key"),
                     floor_time(F.col("timestamp"), 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.count(F.when(F.col("bytes").isNull(), 1)).alias("tombstones"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("value_bytes"),
     )
     return agg
 
@@ -166,7 +167,9 @@ def merge_notes(spark: SparkSession, table: str, increment: DataFrame) -> DataFr
 
 def topic_producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records equal in topic, partition, key, value and time at different offsets."""
-    r = unique_records(spark, data_dir, "key", "value", "timestamp")
+    # copies and retries share topic, partition and time, so one shuffle serves both steps
+    r = drop_copies(records(spark, data_dir).select(*RECORD_KEY, "key", "value", "timestamp").repartition(
+        "topic", "partition", "timestamp"))
     g = r.groupBy("topic", "partition", "key", "value", "timestamp").agg(
         F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") >= 2).select("topic", "partition", "first_offset", "copies",
