@@ -5,8 +5,9 @@ similarity of at least t then share a shingle among the first
 n - ceil(t * n) + 1 of each, the prefix.  Documents with the same prefix and
 size are collapsed into one group before anything is compared, so a shuffle
 carries a group once; candidate group pairs are filtered by size and by where
-their first common shingle stands, expanded into their members, and verified on
-the whole sets.
+their first common shingle stands, expanded into their members, ruled out where
+small sketches of the sets already differ too much, and verified on the whole
+sets.
 
 Links are found in passes.  The first ones verify, for every shared shingle,
 documents that are neighbours in an arbitrary order, which already connects
