@@ -15,7 +15,8 @@ from rivulet.operators.ordered import prior_max
 from rivulet.operators.rows import drop_copies, recent, top_n_per_group
 from rivulet.operators.sketches import approx_distinct, approx_quantiles
 from rivulet.sources.access_log import parse_access_lines, path_of
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, table_path, work_dir
+from rivulet.streaming.ingest import ingest_access_logs
 
 REQUEST_COLUMNS = ["log_file", "line_no", "client_ip", "ident", "auth_user", "ts", "method", "target", "protocol",
                    "status", "bytes", "referrer", "user_agent"]
@@ -51,7 +52,12 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests(spark, data_dir)
+    """Ingest the log as a stream and return the table of typed requests that it wrote."""
+    folder = work_dir(spark, "access-log")
+    schema = read_table(spark, data_dir, "access_lines").schema
+    ingest_access_logs(spark, table_path(data_dir, "access_lines"), f"{folder}/requests", f"{folder}/rejects",
+                       f"{folder}/checkpoint", schema)
+    return spark.read.parquet(f"{folder}/requests").select(*REQUEST_COLUMNS)
 
 
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +100,8 @@ def access_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = requests(spark, data_dir)
+    """Estimated clients per hour; repeated lines can't change them, so none is removed first."""
+    r = parse_access_lines(read_table(spark, data_dir, "access_lines"), "line", "_p").select("_p.*").where("parsed")
     return approx_distinct(r, [floor_time(F.col("ts"), 3600).alias("hour_start")], "client_ip", "est_clients")
 
 

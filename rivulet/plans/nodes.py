@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.hashing import salted_bucket
 from rivulet.operators.compare import flag_present, reconcile_action
 from rivulet.operators.rows import Check, drop_copies, rank_within, select_by_attributes, select_matching, validate
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, work_dir
 
 SERVICES = ("nginx", "postgres", "redis", "cron", "sshd", "fortune", "W32Time")
 DESIRED_STATES = ("running", "stopped")
@@ -96,7 +96,12 @@ def validated_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_service_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validated_checks(spark, data_dir).select("check_id", "desired", "valid", "reasons")
+    """Write valid checks to a table and the others to a quarantine, then report both."""
+    folder = work_dir(spark, "service-checks")
+    write_validated_checks(spark, data_dir, f"{folder}/valid", f"{folder}/quarantine")
+    good = spark.read.parquet(f"{folder}/valid").select(
+        "check_id", "desired", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"))
+    return good.union(spark.read.parquet(f"{folder}/quarantine").select("check_id", "desired", "valid", "reasons"))
 
 
 def write_validated_checks(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:

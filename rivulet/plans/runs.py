@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import capture_pair
 from rivulet.functions.time import utc_date
 from rivulet.operators.rows import choose_branch
-from rivulet.sources.tables import read_table, upsert_latest
+from rivulet.sources.tables import read_table, table_path, upsert_latest, work_dir
+from rivulet.streaming.ingest import ingest_run_events
 
 STATUSES = ("start", "success", "failure", "aborted")
 EVENT_COLUMNS = ["run_id", "job", "step", "status", "ts", "runner"]
@@ -46,7 +47,12 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events(spark, data_dir)
+    """Ingest the events as a stream and return the table of distinct, normalised events that it wrote."""
+    folder = work_dir(spark, "run-events")
+    schema = read_table(spark, data_dir, "run_events").schema
+    ingest_run_events(spark, table_path(data_dir, "run_events"), f"{folder}/events", f"{folder}/unknown",
+                      f"{folder}/checkpoint", schema)
+    return spark.read.parquet(f"{folder}/events").select(*EVENT_COLUMNS)
 
 
 def run_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +167,9 @@ def job_capture_increment(captured: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def job_captures_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return job_capture_increment(captures(spark, data_dir), run_times(spark, data_dir))
+    """Merge the captures of all runs into a keyed table and return its state."""
+    increment = job_capture_increment(captures(spark, data_dir), run_times(spark, data_dir))
+    return merge_job_captures(spark, work_dir(spark, "job-captures"), increment)
 
 
 def merge_job_captures(spark: SparkSession, table: str, increment: DataFrame) -> DataFrame:
@@ -188,13 +196,15 @@ def run_branch_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("run_id", slot.alias("i"), branch.alias("branch"))
 
 
-def run_failure_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5, max_iter: int = 20) -> DataFrame:
+def run_failure_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5, max_iter: int = 1000) -> DataFrame:
     """Chance that a run fails, from job, runner, hour and weekday of its start.
 
     A logistic regression (Spark ML, distributed) over hashed one-hot
     features is trained on runs whose id mod ``holdout_mod`` is not 0 and
     scores the rest.  Feature hashing needs no fitted vocabulary, so no
-    category list is collected to the driver.
+    category list is collected to the driver.  Equal training runs are one
+    row with their count as its weight.  The fit ends when it has converged;
+    one that hasn't after ``max_iter`` steps is an error.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import FeatureHasher
@@ -204,13 +214,16 @@ def run_failure_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5,
         "run_id", "job", "runner", F.hour("started_at").cast("string").alias("hour"),
         F.dayofweek("started_at").cast("string").alias("weekday"),
         (F.col("outcome") == "failure").cast("int").alias("label"))
-    hasher = FeatureHasher(inputCols=["job", "runner", "hour", "weekday"], outputCol="features", numFeatures=1 << 12)
-    featured = hasher.transform(runs)
+    traits = ["job", "runner", "hour", "weekday"]
+    hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=1 << 18)
     held = F.pmod(F.col("run_id"), F.lit(holdout_mod)) == 0
-    train = featured.where(~held).cache()
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=max_iter).fit(train)
+    equal_runs = runs.where(~held).groupBy(*traits, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    train = hasher.transform(equal_runs).cache()
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.001, maxIter=max_iter).fit(train)
     train.unpersist()
-    scored = model.transform(featured.where(held))
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the failure model has not converged after {max_iter} steps")
+    scored = model.transform(hasher.transform(runs.where(held)))
     return scored.select("run_id", "label", vector_to_array("probability")[1].alias("p_fail"))
 
 

@@ -148,8 +148,8 @@ def device_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_compacted_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest value per device-note key; a tombstone as latest record deletes the key."""
-    return compacted(latest_per_partition(device_notes(spark, data_dir)))
+    """Merge all device notes into a keyed table: the latest value per key; a tombstone as latest record deletes the key."""
+    return merge_notes(spark, work_dir(spark, "device-notes"), device_notes(spark, data_dir))
 
 
 def merge_notes(spark: SparkSession, table: str, increment: DataFrame) -> DataFrame:

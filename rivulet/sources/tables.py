@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -20,14 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_source(path: str) -> tuple[str, str | None]:
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """(directory, file-name filter) for a streaming file source.
 
     A streaming file source watches a directory; a path to one file becomes
     its directory plus a filter on the file name.
     """
-    if os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(hpath) and files.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
     return path, None
 
 

@@ -43,7 +43,7 @@ def read_topic(spark: SparkSession, source: str, topics: Sequence[str] | None =
               .option("startingOffsets", starting_offsets).load())
         return df.select(*ENVELOPE_COLUMNS)
     if stream:
-        folder, name = stream_source(source)
+        folder, name = stream_source(spark, source)
         reader = spark.readStream.schema(ENVELOPE)
         if name:
             reader = reader.option("pathGlobFilter", name)

@@ -28,7 +28,7 @@ from rivulet.streaming.control import foreach_batch_idempotent, run_available
 
 
 def _stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None):
-    folder, name = stream_source(source)
+    folder, name = stream_source(spark, source)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if name:
         reader = reader.option("pathGlobFilter", name)
