@@ -14,6 +14,10 @@ from rivulet.sources.tables import work_dir
 # White space and words as most corpus jobs see them (ASCII white space only).
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Python workers and executors each hold a few batches of this size at a time; Spark's default is 10,000 rows of any length.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+MAX_BATCH_BYTES = 8 << 20
+
 # Rows of a few fixed-width columns that may be copied to every task: about 100 MB in memory.
 SMALL_ROWS = 1_000_000
 
@@ -32,7 +36,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 class Scratch:
     """Written tables that only one computation needs: ``with Scratch(spark) as scratch`` removes them at the end.
 
-    What outlives the block must be written elsewhere before it ends.
+    What outlives the block must be written elsewhere before it ends.  Inside it, Python functions get their rows in
+    batches of ``MAX_BATCH_BYTES``.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -46,9 +51,15 @@ class Scratch:
         return self.spark.read.parquet(self.paths[-1])
 
     def __enter__(self) -> Scratch:
+        self.batch_bytes = self.spark.conf.get(BATCH_BYTES, None)
+        self.spark.conf.set(BATCH_BYTES, str(MAX_BATCH_BYTES))
         return self
 
     def __exit__(self, *_) -> None:
+        if self.batch_bytes is None:
+            self.spark.conf.unset(BATCH_BYTES)
+        else:
+            self.spark.conf.set(BATCH_BYTES, self.batch_bytes)
         for path in self.paths:
             folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
