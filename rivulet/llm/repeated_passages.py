@@ -88,20 +88,41 @@ def _with_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"))
 
 
+def _occurrence(values: np.ndarray) -> np.ndarray:
+    """0 for the first of equal values, 1 for the second, and so on."""
+    order = np.argsort(values, kind="stable")
+    sorted_values = values[order]
+    new = np.concatenate([[True], sorted_values[1:] != sorted_values[:-1]])
+    at = np.arange(len(values))
+    out = np.empty(len(values), dtype=np.int64)
+    out[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return out
+
+
 def _stretch_rows(docs: DataFrame, size: int) -> DataFrame:
-    """The stretches of every text, of copies within a task only once."""
+    """The stretches of every text, of copies within a task only once.
+
+    Two equal stretches of one batch prove each other repeated wherever they are counted, so any more of them are
+    ``known`` to be repeated and needn't meet the others: they get an anchor of their own.
+    """
+    columns = ["key", "anchor", "name", "first", "last"]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part in slices(batches, "text"):
+            found = []
             for key, text in zip(part.column("key").to_pylist(), _bytes_of(part.column("text")), strict=True):
                 if key not in seen:
                     seen.add(key)
-                    for anchor, name, first, last in stretches(text, size):
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                            np.full(len(first), key), anchor, name, first, last)], ["key", "anchor", "name", "first", "last"])
+                    found += [(np.full(len(rows[0]), key), *rows) for rows in stretches(text, size)]
+            if found:
+                key, anchor, name, first, last = (np.concatenate(x) for x in zip(*found, strict=True))
+                known = _occurrence(name) > 1
+                own = mixed(key.astype(np.uint64) + first.astype(np.uint64)).astype(np.int64)
+                rows = key, np.where(known, own, anchor), np.where(known, own, name), first, last
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows, known)], [*columns, "known"])
 
-    return docs.select("key", "text").mapInArrow(emit, "key long, anchor long, name long, first long, last long")
+    return docs.select("key", "text").mapInArrow(emit, ", ".join(f"{c} long" for c in columns) + ", known boolean")
 
 
 def _string_rows(ranges: DataFrame, size: int) -> DataFrame:
@@ -133,7 +154,7 @@ def repeated_starts(docs: DataFrame, scratch: Scratch, size: int = PASSAGE_BYTES
         (F.col("n") > 1) & (F.col("bytes") >= size)).select("key", F.lit(0).cast("long").alias("first"), (F.col("bytes") - size).cast("long").alias("last"))
     anchor, name = Window.partitionBy("anchor"), Window.partitionBy("anchor", "name")
     rows = _stretch_rows(docs, size).repartition("anchor").withColumns({
-        "n": F.count("*").over(name), "turn": F.row_number().over(name.orderBy("key", "first"))})
+        "n": F.count("*").over(name) + F.col("known").cast("int"), "turn": F.row_number().over(name.orderBy("key", "first"))})
     rows = rows.withColumn("edge", (F.min("name").over(anchor) != F.max("name").over(anchor)) & (F.min("n").over(anchor) == 1))
     rows = scratch.save(rows.where("n > 1 or edge").drop("anchor", "name"), "stretches")
     # Of each distinct stretch around an anchor where they differ, one text names its strings.
