@@ -103,7 +103,7 @@ def _stretch_rows(docs: DataFrame, size: int) -> DataFrame:
     """The stretches of every text, of copies within a task only once.
 
     Two equal stretches of one batch prove each other repeated wherever they are counted, so any more of them are
-    ``known`` to be repeated and needn't meet the others: they get an anchor of their own.
+    ``known`` to be repeated and needn't meet the others: they are dealt out by their place.
     """
     columns = ["key", "anchor", "name", "first", "last"]
 
@@ -118,8 +118,8 @@ def _stretch_rows(docs: DataFrame, size: int) -> DataFrame:
             if found:
                 key, anchor, name, first, last = (np.concatenate(x) for x in zip(*found, strict=True))
                 known = _occurrence(name) > 1
-                own = mixed(key.astype(np.uint64) + first.astype(np.uint64)).astype(np.int64)
-                rows = key, np.where(known, own, anchor), np.where(known, own, name), first, last
+                place = mixed(key.astype(np.uint64) + (first >> 14).astype(np.uint64)).astype(np.int64)
+                rows = key, np.where(known, place, anchor), np.where(known, 0, name), first, last
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows, known)], [*columns, "known"])
 
     return docs.select("key", "text").mapInArrow(emit, ", ".join(f"{c} long" for c in columns) + ", known boolean")
