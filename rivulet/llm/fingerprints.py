@@ -3,22 +3,33 @@
 The hash of a text's first i characters, for every i, is a prefix array modulo
 a prime.  Two entries give the hash of any span, so spans are compared in
 constant time, and the longest common extension of two places is found by
-binary search.  A fingerprint keeps a few entries, at lengths that grow by a
-constant factor, from the start and from the end of the text.  From two
-fingerprints follows how much of their texts' starts and ends agree.
+binary search.  A fingerprint holds the hashes of spans that cover the whole
+text.  The characters around a place decide whether a span ends there, so equal
+passages are cut alike wherever they stand.  It also keeps a few entries of the
+prefix array, at lengths that grow by a constant factor, from the start and
+from the end of the text.  From two fingerprints follows how much text their
+documents share.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import BinaryType, DoubleType
 
 PRIME = (1 << 31) - 1
 BASE = 1_103_515_245
 # Lengths at which fingerprints have an entry: all up to 8, then each about 15 % more than the last.
 GROWTH = 1.15
+# A span ends where the hash of the next WINDOW characters is the least of REACH places on either side.
+# So spans have more than REACH characters, and about twice as many on average.
+# Text that repeats itself has no such places and is cut by length.
+WINDOW = 8
+REACH = 16
+LONGEST = 255
 
 
 def _rungs(longest: int = 1 << 31) -> np.ndarray:
@@ -31,6 +42,14 @@ def _rungs(longest: int = 1 << 31) -> np.ndarray:
 _RUNGS = _rungs()
 
 
+def _by_length(here: np.ndarray, start: int, end: int) -> list[int]:
+    """Starts of spans of LONGEST characters at most, counted from the first least place, which moves with the text."""
+    if end - start <= LONGEST:
+        return [start]
+    at = start + REACH + int(np.argmin(here[start + REACH:end - REACH]))
+    return [start, *range(at - (at - start - 1) // LONGEST * LONGEST, end, LONGEST)]
+
+
 class PrefixHashes:
     """The prefix array of one text (code points)."""
 
@@ -44,8 +63,29 @@ class PrefixHashes:
 
     def span(self, start: int, end: int) -> int:
         """The hash of text[start:end], the same wherever the span stands."""
-        difference = (int(self.sums[end]) - int(self.sums[start])) % PRIME
-        return difference * pow(int(self.powers[start]), -1, PRIME) % PRIME
+        return int(self.spans(np.array([start]), np.array([end]))[0])
+
+    def spans(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """``span`` of many places at once."""
+        difference = self.sums[ends] + np.uint64(PRIME) - self.sums[starts]
+        return difference % np.uint64(PRIME) * _powers(self.size + 1, INVERSE)[starts] % np.uint64(PRIME)
+
+    def cuts(self) -> np.ndarray:
+        """Where the text's spans start and end, 0 and its length included."""
+        if self.size < WINDOW + 2 * REACH:
+            return np.array([0, self.size])
+        count = self.size - WINDOW + 1
+        difference = self.sums[WINDOW:] + np.uint64(PRIME) - self.sums[:count]
+        here = (difference * _powers(count, INVERSE) % np.uint64(PRIME)).astype(np.uint32)
+        least, width = here, 1  # the least of the next ``width`` places
+        while width < REACH:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        middle = here[REACH:count - REACH]
+        inner = np.flatnonzero((middle < least[:len(middle)]) & (middle <= least[REACH + 1:])) + REACH
+        cuts = np.concatenate([[0], inner, [self.size]])
+        if np.diff(cuts).max() > LONGEST:
+            cuts = np.array([c for a, b in pairwise(cuts.tolist()) for c in _by_length(here, a, b)] + [self.size])
+        return cuts
 
     def common_extension(self, at: int, other: PrefixHashes, other_at: int) -> int:
         """How many characters from ``at`` on equal those of ``other`` from ``other_at`` on."""
@@ -59,25 +99,43 @@ class PrefixHashes:
         return low
 
 
-_POWERS = np.ones(1, dtype=np.uint64)
+INVERSE = pow(BASE, -1, PRIME)
+_POWERS = {base: np.ones(1, dtype=np.uint64) for base in (BASE, INVERSE)}
 
 
-def _powers(n: int) -> np.ndarray:
-    """BASE**0 .. BASE**(n - 1) modulo PRIME; the longest array so far is kept."""
-    global _POWERS
-    while len(_POWERS) < n:
-        step = np.uint64(pow(BASE, len(_POWERS), PRIME))
-        _POWERS = np.concatenate([_POWERS, _POWERS * step % np.uint64(PRIME)])
-    return _POWERS[:n]
+def _powers(n: int, base: int = BASE) -> np.ndarray:
+    """base**0 .. base**(n - 1) modulo PRIME; the longest array so far is kept."""
+    while len(known := _POWERS[base]) < n:
+        step = np.uint64(pow(base, len(known), PRIME))
+        _POWERS[base] = np.concatenate([known, known * step % np.uint64(PRIME)])
+    return known[:n]
 
 
-def fingerprint(text: str | None) -> str:
-    """Length, then 8 hexadecimal digits per entry from the start, from the end, and for the whole text.  Null counts as empty."""
+def fingerprint(text: str | None) -> bytes:
+    """Length (8 bytes), entries from the start, from the end and for the whole text (4 each), hashes (4) and lengths (1) of the spans.
+
+    Null counts as empty.
+    """
     text = text or ""
-    rungs = _RUNGS[:np.searchsorted(_RUNGS, len(text), side="right")]
+    rungs = _rungs_of(len(text))
     ahead, back = PrefixHashes(text), PrefixHashes(text[::-1])
-    entries = np.concatenate([ahead.sums[rungs], back.sums[rungs], ahead.sums[-1:], back.sums[-1:]])
-    return f"{len(text):x}:" + entries.astype(">u4").tobytes().hex()
+    cuts = ahead.cuts()
+    hashes = np.concatenate([ahead.sums[rungs], back.sums[rungs], ahead.sums[-1:], back.sums[-1:], ahead.spans(cuts[:-1], cuts[1:])])
+    return len(text).to_bytes(8, "big") + hashes.astype(">u4").tobytes() + np.diff(cuts).astype(np.uint8).tobytes()
+
+
+def _rungs_of(size: int) -> np.ndarray:
+    return _RUNGS[:np.searchsorted(_RUNGS, size, side="right")]
+
+
+def _parts(f: bytes) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """A fingerprint's length, entries from the start and from the end, and spans (hash and length in one number)."""
+    size = int.from_bytes(f[:8], "big")
+    n = len(_rungs_of(size))
+    spans = (len(f) - 8 - 4 * (2 * n + 2)) // 5
+    hashes = np.frombuffer(f, dtype=">u4", count=2 * n + 2 + spans, offset=8)
+    lengths = np.frombuffer(f, dtype=np.uint8, offset=len(f) - spans)
+    return size, hashes[:n], hashes[n:2 * n], hashes[2 * n + 2:].astype(np.int64) << 8 | lengths
 
 
 def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
@@ -92,17 +150,27 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
     return int(_RUNGS[low - 1]) if low else 0
 
 
-def likeness(a: str, b: str) -> float:
-    """The share of the longer text that the common start and end cover, 0 to 1; 1 for equal texts."""
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """Characters in the spans that two texts share; a repeated span counts as often as both have it."""
+    (x, times), (y, others) = (np.unique(s, return_counts=True) for s in (a, b))
+    both, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    return int(((both & LONGEST) * np.minimum(times[i], others[j])).sum())
+
+
+def likeness(a: bytes, b: bytes) -> float:
+    """The share of the longer text that the other one has too, 0 to 1; 1 for equal texts.
+
+    Counted are the spans that both have, wherever they stand, or the common
+    start and end where these cover more.
+    """
     if a == b:
         return 1.0
-    (n, x), (m, y) = ((int(f.partition(":")[0], 16), np.frombuffer(bytes.fromhex(f.partition(":")[2]), dtype=">u4")) for f in (a, b))
-    p, q = len(x) // 2 - 1, len(y) // 2 - 1
-    common = _agreeing(x[:p], y[:q]) + _agreeing(x[p:2 * p], y[q:2 * q])
-    return min(common, n, m) / max(n, m)
+    (n, start, end, spans), (m, other_start, other_end, others) = _parts(a), _parts(b)
+    ends = _agreeing(start, other_start) + _agreeing(end, other_end)
+    return min(max(ends, _shared(spans, others)), n, m) / max(n, m)
 
 
-@F.pandas_udf(StringType())
+@F.pandas_udf(BinaryType())
 def fingerprint_of(texts: pd.Series) -> pd.Series:
     """``fingerprint`` of a text column."""
     return texts.where(texts.notna(), None).map(fingerprint, na_action=None)

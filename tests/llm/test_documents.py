@@ -81,6 +81,21 @@ def test_fingerprints_find_common_extensions():
     assert fingerprints.likeness(fingerprints.fingerprint(""), same) == 0
 
 
+def test_fingerprints_find_inner_and_shifted_text():
+    text = " ".join(sentence(1, 500))
+    whole = fingerprints.fingerprint(text)
+    both_ends = fingerprints.fingerprint("?" + text[1:-1] + "?")
+    moved = fingerprints.fingerprint(text[1500:] + " " + text[:1500])
+    within = fingerprints.fingerprint(" ".join(sentence(2, 100)) + text + " ".join(sentence(3, 100)))
+    assert min(fingerprints.likeness(whole, f) for f in (both_ends, moved)) > 0.9
+    assert 0.6 < fingerprints.likeness(whole, within) < 0.75
+    for piece in ("a", "same ", "é"):  # text that repeats itself has no places to choose by content
+        long = piece * 6000
+        cuts = fingerprints.PrefixHashes(long).cuts()
+        assert cuts[0] == 0 and cuts[-1] == len(long) and 0 < np.diff(cuts).min() <= np.diff(cuts).max() <= fingerprints.LONGEST
+        assert fingerprints.likeness(fingerprints.fingerprint(long), fingerprints.fingerprint("?" + long + "?")) > 0.9
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     def shingles(text):
         w = WORDS.findall((text or "").translate({i: i + 32 for i in range(65, 91)}))
