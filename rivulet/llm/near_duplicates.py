@@ -79,7 +79,7 @@ def _set_hash(hashes: np.ndarray) -> int:
 
 
 def prefixes(docs: DataFrame, counts: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n`` (set size), ``class`` (same for equal sets), ``group`` (same for equal prefix and size) and ``prefix``.
+    """``doc_id``, ``text_hash``, ``n`` (set size), ``class`` (same for equal sets), ``group`` (same for equal prefix and size) and ``prefix``.
 
     The prefix is left out of rows whose set has occurred before in the same task.
     """
@@ -100,11 +100,11 @@ def prefixes(docs: DataFrame, counts: np.ndarray, percent: int = PERCENT) -> Dat
                 group.append(_set_hash(head * np.uint64(3) + np.uint64(n)))
                 heads.append(head.astype(np.int64))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "n": pa.array(sizes, pa.int64()), "class": pa.array(kind, pa.int64()),
+                "doc_id": part.column("doc_id"), "text_hash": part.column("text_hash"), "n": pa.array(sizes, pa.int64()), "class": pa.array(kind, pa.int64()),
                 "group": pa.array(group, pa.int64()), "prefix": pa.array(heads, pa.list_(pa.int64()))})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        emit, "doc_id long, n long, class long, group long, prefix array<bigint>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        emit, "doc_id long, text_hash long, n long, class long, group long, prefix array<bigint>")
 
 
 def _postings(rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -256,6 +256,22 @@ def _components(docs: DataFrame, rows: DataFrame, percent: int, scratch: Scratch
     return component
 
 
+def _linked(docs: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``n`` of every row, and ``first``: which of the rows that it reaches comes first.
+
+    Rows are in order of id, those without one last, and then of text hash.  Without words there is no ``first``.
+    """
+    rows = scratch.save(prefixes(docs, shingle_counts(docs), percent), "prefixes")
+    components = _components(docs, rows, percent, scratch)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    ids = scratch.save(rows.where("n > 0").groupBy("class").agg(F.min(row).alias("least")), "class-ids")
+    placed = scratch.save(ids.join(components, F.col("class") == F.col("node"), "left").select(
+        "class", "least", F.coalesce("component", "class").alias("c")), "class-clusters")
+    named = scratch.save(placed.groupBy("c").agg(F.min("least").alias("first")).join(placed, "c").select(
+        F.col("class").alias("_class"), "first"), "class-components")
+    return rows.join(named, (F.col("class") == F.col("_class")) & (F.col("n") > 0), "left").select("doc_id", "text_hash", "n", "first")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Documents that near-duplicate links connect, directly or through others.
 
@@ -266,32 +282,29 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     all its rows lack one.
     """
     with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.save(prefixes(docs, shingle_counts(docs), percent), "prefixes")
-        components = _components(docs, rows, percent, scratch)
-        ids = scratch.save(rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("least")), "class-ids")
-        placed = scratch.save(ids.join(components, F.col("class") == F.col("node"), "left").select(
-            "class", "least", F.coalesce("component", "class").alias("c")), "class-clusters")
-        named = scratch.save(placed.groupBy("c").agg(F.min("least").alias("component_id")).join(placed, "c").select(
-            F.col("class").alias("_class"), "component_id"), "class-components")
-        return saved(rows.join(named, (F.col("class") == F.col("_class")) & (F.col("n") > 0), "left").select(
+        return saved(_linked(docs, percent, scratch).select(
             "doc_id", F.col("n").alias("n_shingles"),
-            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")), "near-duplicates")
+            F.when(F.col("n") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id")), "near-duplicates")
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document left of every near-duplicate component, that with the smallest id.
 
-    Documents without words have no duplicates and stay.  Of repeated rows one stays.
+    Documents without words have no duplicates and stay.  Of repeated rows one
+    stays.  A document is known by its id and text together, so different texts
+    without an id, or with the same one, don't count as one document.
     """
-    found = near_duplicates(docs, percent)
-    [other] = free_names(docs, "_id")
-    extra = if_small(saved(found.where((F.col("n_shingles") > 0) & ~F.col("doc_id").eqNullSafe(F.col("component_id")))
-                  .select(F.col("doc_id").alias(other)).distinct(), "duplicates"))
-    repeated = if_small(saved(found.where("n_shingles > 0").groupBy(F.col("doc_id").alias(other)).count().where("count > 1").select(other), "repeated-ids"))
-    same_id = F.col("doc_id").eqNullSafe(F.col(other))
-    unique = docs.join(extra, same_id, "left_anti")
-    return unique.join(repeated, same_id, "left_anti").unionByName(
-        unique.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id"]))
+    doc_id, text_hash = free_names(docs, "_id", "_hash")
+    own = [F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash)]
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    with Scratch(docs.sparkSession) as scratch:
+        found = scratch.save(_linked(docs, percent, scratch).where("n > 0").withColumn("stays", stays), "linked")
+        extra = if_small(saved(found.where("not stays").select(*own).distinct(), "duplicates"))
+        repeated = if_small(saved(found.where("stays").groupBy(*own).count().where("count > 1").select(doc_id, text_hash), "repeated-rows"))
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
+    unique = docs.join(extra, same, "left_anti")
+    return unique.join(repeated, same, "left_anti").unionByName(
+        unique.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

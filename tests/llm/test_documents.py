@@ -119,6 +119,13 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert near_duplicates.near_duplicates(empty(docs)).count() == 0
 
 
+def test_one_document_of_each_is_kept_by_id_and_text(spark):
+    a, b, c, d, e = (" ".join(sentence(k, 60)) for k in range(10, 15))
+    rows = [(1, a), (None, a + " more"), (None, b), (None, b), (None, c), (None, None), (None, " "), (7, d), (7, e), (7, a), (8, e + " more"), (8, None)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (None, c), (None, None), (None, " "), (7, d), (7, e), (8, None)])
+
+
 def test_sketches_never_understate_what_sets_share():
     rng = np.random.default_rng(7)
     for n, m, shared in ((1, 1, 1), (1, 9, 1), (700, 800, 650), (700, 700, 0), (3, 20_000, 2), (20_000, 19_000, 15_000)):
