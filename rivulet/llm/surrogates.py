@@ -41,13 +41,23 @@ GIVEN_NAMES = (
 _GIVEN = {name.lower(): names for names in GIVEN_NAMES for name in names}
 _TITLES = r"Mrs?\.?|Ms\.?|Miss|Herr|Frau|Señora?|Monsieur|Madame|Mme|г-н|г-жа"
 
+# Words that follow a title without being a name; elsewhere in a text they stay as they are.
+_NOT_NAMES = frozenset(("Ambassador", "America", "Chairman", "Governor", "Judge", "Justice", "Mayor", "Minister", "President", "Secretary",
+                        "Senator", "Speaker", "Universe", "World"))
+
+# Phone numbers without a country code: North American ones, and those with a leading 0, also in pairs of digits.
+_NATIONAL = (r"(?<![\w+])(?<!\d[.,/-])(?:(?:1[ .-])?(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+             r"|(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,5}(?![ -]\d{4}(?!\w))|0[1-9](?:[ .-]\d\d){4})(?!\w|[.,/-]\d)")
+
 _PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+"),
-    "phone": re.compile(r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"),
+    "phone": re.compile(r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|" + _NATIONAL),
     "card": re.compile(r"(?<!\w)(?<!\d[.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"),
     "name": re.compile(rf"(?<!\w)(?:{_TITLES}) ([^\W\d_a-zа-я][^\W\d_]+(?:[ -][^\W\d_a-zа-я][^\W\d_]+)?)"),
 }
+# A name after its title, or any other word that could be part of one.
+_MENTION = re.compile(_PATTERNS["name"].pattern + r"|(?<![\w@])[^\W\d_a-zа-я][^\W\d_]+(?![\w@])")
 _RESERVED_HOST = re.compile(r"(?:^|\.)(?:example\.(?:com|net|org)|example|test|invalid)$", re.IGNORECASE)
 _TITLE = re.compile(_TITLES)
 
@@ -95,10 +105,10 @@ def _email(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    """The country code stays, and so does an exchange of 555, which is kept for fiction."""
-    country = re.match(r"\+\d{1,3}(?=\D)|\+\d", text).end()
-    fixed = set(range(country))
-    if text.startswith("+1") and (fiction := re.search(r"(?<=\D)555(?=\D)", text)):
+    """The country code or the leading 0 or 1 stays, and so does an exchange of 555, which is kept for fiction."""
+    start = re.match(r"\+\d{1,3}(?=\D)|\+\d|\(?0|1(?=\D)|", text).end()
+    fixed = set(range(start))
+    if re.match(r"\+1|\(?[1-9]", text) and (fiction := re.search(r"(?<=\D)555(?=\D)", text)):
         fixed |= set(range(*fiction.span()))
     return _reshaped(text, key, "phone", frozenset(fixed))
 
@@ -140,7 +150,7 @@ def _name(text: str, key: bytes) -> str:
     return text[:title] + "".join(p if p in " -" else _name_part(p, key) for p in re.split(r"([ -])", text[title:]) if p)
 
 
-_MAKERS = {"email": _email, "phone": _phone, "card": _card, "ip": _ip, "name": _name}
+_MAKERS = {"email": _email, "phone": _phone, "card": _card, "ip": _ip, "name": _name, "name part": _name_part}
 
 
 @lru_cache(maxsize=100_000)
@@ -150,18 +160,31 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
 
 
 def _may_hold(kind: str, text: str) -> bool:
-    return "@" in text if kind == "email" else "+" in text if kind == "phone" else True
+    return "@" in text if kind == "email" else True
+
+
+def _name_parts(text: str) -> set[str]:
+    """The parts of all names after a title, as they are and in other letter case."""
+    parts = {p for m in _PATTERNS["name"].finditer(text) for p in re.split("[ -]", m.group(1))} - _NOT_NAMES
+    return parts | {p.upper() for p in parts} | {p.capitalize() for p in parts}
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
-    """The text with surrogates, and (kind, entity, surrogate) for each entity in it."""
+    """The text with surrogates, and (kind, entity, surrogate) for each entity in it.
+
+    A name is known by its title; its parts are then replaced wherever the text has them.
+    """
     found: list[tuple[str, str, str]] = []
     for kind in KINDS:
-        if _may_hold(kind, text):
-            def swap(m: re.Match, kind=kind) -> str:
-                found.append((kind, m.group(), surrogate(kind, m.group(), key)))
+        parts = _name_parts(text) if kind == "name" else set()
+        if _may_hold(kind, text) and (kind != "name" or _PATTERNS[kind].search(text)):
+            def swap(m: re.Match, kind=kind, parts=parts) -> str:
+                alone = kind == "name" and m.group(1) is None
+                if alone and m.group() not in parts:
+                    return m.group()
+                found.append((kind, m.group(), surrogate("name part" if alone else kind, m.group(), key)))
                 return found[-1][2]
-            text = _PATTERNS[kind].sub(swap, text)
+            text = (_MENTION if kind == "name" else _PATTERNS[kind]).sub(swap, text)
     return text, found
 
 

@@ -226,6 +226,22 @@ def test_surrogates_are_distinct_and_consistent(spark, docs):
     assert same.columns == docs.columns and same.exceptAll(docs).count() == 0
 
 
+def test_surrogates_cover_later_mentions_and_national_phones():
+    # all personal data here is made up for the test
+    text = "Smith met Mr. John Smith. Later SMITH's friend Thomas saw John; Smithson and the smith stayed. Mr. President, the President left."
+    new, found = surrogates.replace_entities(text, b"key")
+    first, last = next(s for _, e, s in found if e == "Mr. John Smith").split()[1:]
+    assert new.startswith(f"{last} met Mr. {first} {last}. Later {last.upper()}'s friend Thomas saw {first}; Smithson and the smith stayed.")
+    assert new.endswith(", the President left.")
+    phones = ["(212) 555-0100", "212-555-0100", "1 212.555.0100", "020 7946 0958", "(0161) 496 0123", "030/1234567", "01 99 00 12 34"]
+    for phone in phones:
+        new, found = surrogates.replace_entities(f"Call {phone}.", b"key")
+        assert [(k, e) for k, e, _ in found] == [("phone", phone)] and phone not in new
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {phone}.")
+    plain = "On 01.02.2023 and 2023-01-02, ISSN 0028-0836, 1,200 300 4000 or 100 200 3000, pages 212-555, 3.212.555.0100, version 0.10.20"
+    assert surrogates.replace_entities(plain, b"key") == (plain, [])
+
+
 def test_secret_scan_matches_plain_expressions(spark, docs):
     # all credentials here are made up for the test
     rows = ["Password = 'abc' token: \"abcdef12\"", "api_key=" + "0f" * 12 + " AKIA" + "Z" * 16, "Key secret=short.", None, "", "AKIA123", "toKen=12345 token=123456"]
