@@ -17,12 +17,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.common import Scratch
 from rivulet.sources.tables import read_table
 
 DICTIONARY_BYTES = 32_768
 PIECE_BYTES = 400
 SAMPLE_ROWS = 6_000
-SAMPLE_CHARS = 8_000
+SAMPLE_PIECES = 80
 THRESHOLD = 0.3
 FOLDS = 5
 
@@ -32,6 +33,14 @@ def _pieces(text: str | None) -> list[bytes]:
     return [raw[i:i + PIECE_BYTES] for i in range(0, len(raw), PIECE_BYTES)]
 
 
+def _spread(text: str | None, most: int = SAMPLE_PIECES) -> list[bytes]:
+    """All pieces of a text, or ``most`` of them at even distances from its start to its end."""
+    pieces = _pieces(text)
+    if len(pieces) <= most:
+        return pieces
+    return [pieces[i * (len(pieces) - 1) // (most - 1)] for i in range(most)]
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Two dictionaries and the weights of the logistic curve over ``features``; a few dozen kilobytes."""
@@ -96,22 +105,36 @@ def held_out(doc_id: Column, folds: int = FOLDS) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from ``sample_rows`` labelled documents outside the held-out fold, those with the smallest id hashes.
 
-    Of each, the first ``SAMPLE_CHARS`` characters are used, so the sample fits
-    in memory at any corpus size.  Half of it makes the dictionaries and half
-    the curve.  If one kind of text is missing, every score is 0.5.
+    Half of them make the dictionaries, each with up to ``SAMPLE_PIECES`` pieces
+    from all over its text, so the pieces fit in memory at any corpus size.  The
+    other half make the curve, from features of whole texts.  If one kind of
+    text is missing, every score is 0.5.
     """
     chosen = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
         F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(F.broadcast(chosen), "doc_id").where(
-        "text is not null").groupBy("doc_id", "quality").agg(F.min("text").alias("text")).toPandas()
-    rows = rows.sort_values("doc_id").reset_index(drop=True)
-    words, curve = rows[rows.index % 2 == 0], rows[rows.index % 2 == 1]
-    samples = [[p for t in words.loc[words["quality"] == q, "text"] for p in _pieces(t)] for q in (1, 0)]
-    if min(map(len, samples)) < 8 or curve["quality"].nunique() < 2:
+    with Scratch(docs.sparkSession) as scratch:
+        rows = scratch.save(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null").groupBy(
+            "doc_id", "quality").agg(F.min("text").alias("text")), "labelled-texts")
+        for_words = F.xxhash64("doc_id") % 2 == 0
+
+        @F.pandas_udf("array<binary>")
+        def pieces(texts: pd.Series) -> pd.Series:
+            return texts.map(_spread)
+
+        words = rows.where(for_words).select("doc_id", "quality", pieces("text").alias("pieces")).toPandas().sort_values("doc_id")
+        samples = [[bytes(p) for own in words.loc[words["quality"] == q, "pieces"] for p in own] for q in (1, 0)]
+        if min(map(len, samples)) < 8:
+            return QualityModel(b"", b"", (0.0, 0.0, 0.0))
+        model = QualityModel(*(_dictionary(s) for s in samples), (0.0, 0.0, 0.0))
+
+        @F.pandas_udf("array<double>")
+        def measured(texts: pd.Series) -> pd.Series:
+            return pd.Series(list(features(list(texts), model.compressors())))
+
+        curve = rows.where(~for_words).select("doc_id", "quality", measured("text").alias("x")).toPandas().sort_values("doc_id")
+    if curve["quality"].nunique() < 2:
         return QualityModel(b"", b"", (0.0, 0.0, 0.0))
-    model = QualityModel(*(_dictionary(s) for s in samples), (0.0, 0.0, 0.0))
-    x = features(list(curve["text"]), model.compressors())
-    return QualityModel(model.good, model.bad, tuple(_fit_curve(x, curve["quality"].to_numpy(dtype=float))))
+    return QualityModel(model.good, model.bad, tuple(_fit_curve(np.array(curve["x"].tolist()), curve["quality"].to_numpy(dtype=float))))
 
 
 def _dictionary(samples: list[bytes]) -> bytes:

@@ -148,6 +148,16 @@ def test_quality_is_learnt_from_labels(spark, docs):
     assert unlabelled.count() == docs.count()
 
 
+def test_quality_is_learnt_from_whole_texts(spark):
+    # the first 9,000 characters of all texts are of one kind; only what follows tells good from bad
+    start = " ".join(sentence(0, 2000))[:9000]
+    rows = [(i, start + " ".join(w + "***" * (i % 2) for w in sentence(i, 2000)), 1 - i % 2) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    score = quality.quality_column(quality.fit_quality(docs.drop("quality"), docs.select("doc_id", "quality")))
+    held = docs.where(quality.held_out(F.col("doc_id"))).withColumn("score", score("text")).collect()
+    assert len(held) > 10 and all((r["score"] >= 0.5) == (r["quality"] == 1) for r in held)
+
+
 def test_benchmark_windows_match_brute_force(spark, docs, texts):
     items = [("a", texts[0][1][50:400]), ("b", "one"), ("c", None), ("d", "..."), ("e", " ".join(sentence(2, 80)[10:15]))]
     bench = spark.createDataFrame(items, "item_id string, text string")
