@@ -36,8 +36,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take every source as often as its weight asks for; ``copy`` numbers the repeats of a document."""
-    return mixing.take_mix(docs)
+    """Take every source as often as its weight asks for; ``copy`` numbers the repeats of a document, ``cut`` marks shortened ones."""
+    return mixing.take_mix(docs, cut="cut")
 
 
 STAGES = [

@@ -57,6 +57,19 @@ def test_mix_meets_its_targets(docs):
     assert mixing.take_mix(empty(docs)).count() == 0
 
 
+def test_mix_cuts_only_large_documents_and_counts_them_anew(spark):
+    def mixed(n):
+        rows = [(i, t := " ".join(sentence(i, 7)), "s", len(t)) for i in range(n)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+        return {r[0]: r[1] for r in rows}, mixing.take_mix(docs, cut="cut", share=1.55).collect()
+
+    for n, cuts in ((3, 1), (5001, 0)):
+        whole, rows = mixed(n)
+        assert all(r["n_chars"] == len(r["text"]) and r["cut"] == (r["text"] != whole[r["doc_id"]]) for r in rows)
+        assert sum(r["cut"] for r in rows) == cuts
+        assert abs(len(rows) - 1.55 * n) <= 1
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     raw = [(t[1] or "").encode() for t in texts]
     seen = Counter(t[s:s + 200] for t in raw for s in range(len(t) - 199))
