@@ -23,7 +23,7 @@ SHARE = 1.5
 MAX_REPEATS = 2
 
 # Boundary documents of at most this share of their source's target are never cut.
-WHOLE_SHARE = 0.001
+WHOLE_SHARE = 0.01
 
 # Each of the steps splits a bucket into 2**12; three of them separate 2**36 positions.
 BUCKET_BITS = 12
