@@ -51,6 +51,19 @@ def prior_max(df: DataFrame, by: Sequence[str], order: str | Sequence[str], valu
     return joined.withColumn(out, F.greatest("_in", "_before")).drop("_in", "_before", "_val", _BLOCK)
 
 
+def session_starts(df: DataFrame, by: Sequence[str], at_us: str, gap_us: int, block: Column, out: str) -> DataFrame:
+    """Add ``out``: when the session of each row began, in the time ``at_us`` (microseconds).
+
+    A session begins with the first row of a ``by`` group and after every gap
+    strictly over ``gap_us``.  Each row belongs to the latest beginning at or
+    before it.
+    """
+    prev = prior_max(df, by, at_us, at_us, "_prev", block, strict=True)
+    begins = F.col("_prev").isNull() | (F.col(at_us) - F.col("_prev") > F.lit(gap_us))
+    marked = prev.withColumn("_begin", F.when(begins, F.col(at_us)))
+    return prior_max(marked, by, at_us, "_begin", out, block, strict=False).drop("_prev", "_begin")
+
+
 def adjacent(df: DataFrame, by: Sequence[str], order: Sequence[str], cols: Sequence[str],
              block: Column, direction: str = "next", out: str = "adj") -> DataFrame:
     """Add struct ``out`` with ``cols`` of the next (or previous) row of the same

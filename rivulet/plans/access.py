@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.time import MICROS_PER_SECOND, floor_time, utc_date
 from rivulet.functions.text import tag_lines
-from rivulet.operators.ordered import prior_max
+from rivulet.operators.ordered import prior_max, session_starts
 from rivulet.operators.rows import drop_copies, recent, top_n_per_group
 from rivulet.operators.sketches import approx_distinct, approx_quantiles
 from rivulet.sources.access_log import parse_access_lines, path_of
@@ -101,8 +101,10 @@ def access_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated clients per hour; repeated lines can't change them, so none is removed first."""
-    r = parse_access_lines(read_table(spark, data_dir, "access_lines"), "line", "_p").select("_p.*").where("parsed")
-    return approx_distinct(r, [floor_time(F.col("ts"), 3600).alias("hour_start")], "client_ip", "est_clients")
+    # fields of lines that don't parse are null; a filter on them below the aggregate would parse every line again
+    r = parse_access_lines(read_table(spark, data_dir, "access_lines"), "line", "_p").select("_p.ts", "_p.client_ip")
+    return approx_distinct(r, [floor_time(F.col("ts"), 3600).alias("hour_start")], "client_ip", "est_clients").where(
+        F.col("hour_start").isNotNull())
 
 
 def access_bytes_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,18 +115,12 @@ def access_bytes_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFra
 def access_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per client, sessions of requests split by gaps strictly over ``gap_seconds``.
 
-    A request opens a session when the client's previous request is more
-    than the gap before it; every request then belongs to the latest opening
-    at or before it.  Both steps are blocked running maxima, so a busy
-    client is spread over many tasks.
+    Sessions are found hour by hour, so a busy client is spread over many tasks.
     """
     r = requests(spark, data_dir).select("client_ip", "ts", path_of(F.col("target")).alias("path"))
     r = r.withColumn("ts_us", F.unix_micros("ts"))
     block = F.floor(F.col("ts_us") / F.lit(3600 * MICROS_PER_SECOND))
-    prev = prior_max(r, ["client_ip"], "ts_us", "ts_us", "prev_us", block, strict=True)
-    opens = F.col("prev_us").isNull() | (F.col("ts_us") - F.col("prev_us") > F.lit(gap_seconds * MICROS_PER_SECOND))
-    prev = prev.withColumn("open_us", F.when(opens, F.col("ts_us")))
-    sess = prior_max(prev, ["client_ip"], "ts_us", "open_us", "session_us", block, strict=False)
+    sess = session_starts(r, ["client_ip"], "ts_us", gap_seconds * MICROS_PER_SECOND, block, "session_us")
     out = sess.groupBy("client_ip", "session_us").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("requests"),
         F.count_distinct("path").alias("paths"))
@@ -140,3 +136,47 @@ def access_out_of_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return pm.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(late, 1)).alias("out_of_order"),
         F.coalesce(F.max(F.when(late, lag_s)), F.lit(0)).cast("long").alias("max_lag_s"))
+
+
+INCIDENT_SECONDS = 5 * 60
+
+
+def error_incidents(lines: DataFrame, seconds: int = INCIDENT_SECONDS) -> DataFrame:
+    """Server errors of each log file, grouped into incidents wherever over ``seconds`` pass without one.
+
+    ``lines`` holds parsed lines with their raw text.  Each incident has its
+    first and last error, the number of errors and of clients, and in
+    ``recent``, by time and line, the (``ts``, ``line_no``, ``line``) of the
+    ``seconds`` before and at its start.  Those are found by joining on time
+    buckets as long as that span, of which an incident needs two.
+    """
+    step = seconds * MICROS_PER_SECOND
+    lines = lines.withColumn("ts_us", F.unix_micros("ts"))
+    errors = lines.where(F.col("status").between(500, 599)).select("log_file", "ts_us", "ts", "client_ip")
+    hour = F.floor(F.col("ts_us") / F.lit(3600 * MICROS_PER_SECOND))
+    found = session_starts(errors, ["log_file"], "ts_us", step, hour, "start_us").groupBy("log_file", "start_us").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("errors"),
+        F.count_distinct("client_ip").alias("clients"))
+    bucket = F.floor(F.col("start_us") / F.lit(step))
+    near = found.withColumn("bucket", F.explode(F.array(bucket - 1, bucket)))
+    text = lines.select("log_file", F.floor(F.col("ts_us") / F.lit(step)).alias("bucket"), "ts_us", F.struct("ts", "line_no", "line").alias("recent"))
+    within = near.join(text, ["log_file", "bucket"]).where(F.col("ts_us").between(F.col("start_us") - step, F.col("start_us")))
+    return within.groupBy("log_file", "started_at", "ended_at", "errors", "clients").agg(F.array_sort(F.collect_list("recent")).alias("recent"))
+
+
+def server_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a message for each incident, with the text of its recent lines, and return the incidents with their line numbers."""
+    found = error_incidents(parsed_lines(spark, data_dir).where("parsed"))
+    head = F.format_string("%d server errors in %s from %s to %s", "errors", "log_file", "started_at", "ended_at")
+    message = F.concat_ws("\n", head, F.transform("recent", lambda r: r["line"]))
+    folder = work_dir(spark, "incidents")
+    found.select("*", message.alias("message")).write.parquet(folder)
+    return spark.read.parquet(folder).select(
+        "log_file", "started_at", "ended_at", "errors", "clients", F.array_sort(F.transform("recent", lambda r: r["line_no"])).alias("recent_lines"))
+
+
+def ingested_lines(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
+    """What ``ingest_access_logs`` has written so far: requests and, in ``rejected_line``, lines that don't parse."""
+    good = spark.read.parquet(table).select("log_file", "line_no", F.lit(True).alias("parsed"), *REQUEST_COLUMNS[2:])
+    bad = spark.read.parquet(quarantine).select("log_file", "line_no", F.lit(False).alias("parsed"), F.col("line").alias("rejected_line"))
+    return good.unionByName(bad, allowMissingColumns=True)

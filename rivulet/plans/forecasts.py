@@ -15,7 +15,9 @@ from rivulet.functions.time import floor_time
 from rivulet.operators.routing import route, unrouted
 from rivulet.operators.rows import once_per
 from rivulet.sources.queues import read_queue, write_queues
-from rivulet.sources.tables import read_table, work_dir
+from rivulet.sources.tables import path_exists, read_table, work_dir
+from rivulet.streaming.control import run_available
+from rivulet.streaming.seen import SeenNumbers
 
 WEATHER_TYPES = ("sunny", "rainy", "snowy", "cloudy")
 
@@ -70,10 +72,38 @@ def deliver_forecasts(spark: SparkSession, data_dir: str, queue_dir: str) -> Dat
     return unrouted(msgs, b, use_default_exchange=False)
 
 
-def read_forecasts(spark: SparkSession, queue_dir: str, queue: str, stream: bool = False) -> DataFrame:
-    """One queue's forecasts read back (as a stream when asked) and decoded."""
-    q = read_queue(spark, queue_dir, queue, MESSAGE_SCHEMA, stream=stream)
-    return decode_forecast(q).select("queue", "message_id", "sender", "published_at", "weather", "degrees")
+def deliver_once(messages: DataFrame, bound: DataFrame, queue_dir: str, delivery: int) -> DataFrame:
+    """Delivery number ``delivery``: put each forecast that no earlier one had into its queues; returns the unrouted ones.
+
+    So a message enters a queue once, however often it is sent, and a delivery
+    that is repeated after a failure replaces what it had written.
+    """
+    spark = messages.sparkSession
+    sent = SeenNumbers(spark, f"{queue_dir}/sent", "message_id")
+    new = sent.unseen(messages.where(F.col("exchange") != "").select(*MESSAGE_SCHEMA.fieldNames()), delivery)
+    routed = route(new, bound, use_default_exchange=False).withColumn("delivery", F.lit(delivery))
+    routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("queue", "delivery").parquet(f"{queue_dir}/queues")
+    return unrouted(new, bound, use_default_exchange=False)
+
+
+def consume_forecasts(spark: SparkSession, queue_dir: str, queue: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add what has arrived in one queue since the last call to ``table``, decoded, and return all of it; an unknown queue has no rows."""
+    schema = "queue string, message_id bigint, sender string, published_at timestamp, weather string, degrees double"
+    if not path_exists(spark, f"{queue_dir}/queues/queue={queue}"):
+        return spark.createDataFrame([], schema)
+    arrived = read_queue(spark, f"{queue_dir}/queues", queue, MESSAGE_SCHEMA, stream=True, max_files_per_trigger=max_files_per_trigger)
+    columns = [c.split()[0] for c in schema.split(", ")]
+    run_available(decode_forecast(arrived).select(*columns).writeStream.format("parquet")
+                  .option("checkpointLocation", f"{table}-checkpoint"), table)
+    return spark.read.schema(schema).parquet(table)
+
+
+def forecast_queue_readback(spark: SparkSession, data_dir: str, queue: str = "forecasts-main") -> DataFrame:
+    """Deliver all forecasts to their queues, keep the unrouted ones apart, and consume one queue as a stream."""
+    folder = work_dir(spark, "forecast-queues")
+    rest = deliver_once(read_table(spark, data_dir, "queue_messages"), bindings(spark, data_dir), folder, 0)
+    rest.write.parquet(f"{folder}/unrouted")
+    return consume_forecasts(spark, folder, queue, f"{folder}/read/{queue}", max_files_per_trigger=8)
 
 
 def forecast_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:

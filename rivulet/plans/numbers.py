@@ -75,7 +75,11 @@ def join_topic_sums(numbers: DataFrame, ts: str = "timestamp", n_keys: int = 5)
     sum tables is a window sum over the 5 s table partitioned by the 10 s
     window: one pass over the raw rows, and no join at all.
     """
-    left = tumbling_sum(numbers, ts, "5 seconds", "number", out="sum_left")
+    return pair_topic_sums(tumbling_sum(numbers, ts, "5 seconds", "number", out="sum_left"), n_keys)
+
+
+def pair_topic_sums(left: DataFrame, n_keys: int = 5) -> DataFrame:
+    """The pairs of ``join_topic_sums`` from its 5 s sums (``window``, ``sum_left``)."""
     left = left.withColumn("rwin", holding_window(F.col("window"), "10 seconds"))
     paired = left.withColumn("sum_right", F.sum("sum_left").over(Window.partitionBy("rwin")))
     paired = paired.withColumn("key", window_key(F.col("window"), "a", n_keys)).where(

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import capture_pair
-from rivulet.functions.time import utc_date
+from rivulet.functions.time import MICROS_PER_SECOND, utc_date
+from rivulet.operators.intervals import load_by_block
 from rivulet.operators.rows import choose_branch
 from rivulet.sources.tables import read_table, table_path, upsert_latest, work_dir
 from rivulet.streaming.ingest import ingest_run_events
@@ -101,6 +102,18 @@ def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return finished_runs(spark, data_dir)
 
 
+def runner_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runner and hour: the runs that occupied it, the seconds with one at least, and the most at once.
+
+    A run occupies a runner from its first to its last event there.
+    """
+    e = deliveries(spark, data_dir).where(F.col("ts").isNotNull())
+    spans = e.groupBy("run_id", "runner").agg(F.min(F.unix_micros("ts")).alias("start"), F.max(F.unix_micros("ts")).alias("end"))
+    load = load_by_block(spans, ["runner"], "start", "end", 3600 * MICROS_PER_SECOND)
+    return load.select("runner", F.timestamp_micros("block").alias("hour_start"), F.col("spans").alias("runs"),
+                       (F.col("busy") / F.lit(MICROS_PER_SECOND)).alias("busy_s"), F.col("peak").alias("peak_runs"))
+
+
 def run_daily_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and UTC day of the run's first event: runs, failures, aborts and failure rate."""
     e = deliveries(spark, data_dir)

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rivulet.functions.decode import utf8_text
 from rivulet.functions.hashing import crc32_partition
-from rivulet.functions.time import floor_time
-from rivulet.operators.ordered import prior_max, sequence_gaps
+from rivulet.functions.time import MICROS_PER_SECOND, floor_time, utc_date
+from rivulet.operators.ordered import adjacent, prior_max, sequence_gaps
 from rivulet.operators.rows import drop_copies
 from rivulet.operators.sketches import approx_distinct, heavy_keys
+from rivulet.sources.buckets import BucketTable
 from rivulet.sources.tables import read_table, table_path, upsert_latest, work_dir
 from rivulet.sources.topics import consume
 
@@ -165,6 +167,47 @@ def merge_notes(spark: SparkSession, table: str, increment: DataFrame) -> DataFr
     return compacted(state)
 
 
+def note_history_table(spark: SparkSession, table: str) -> BucketTable:
+    """The record that counts at each key and time, in buckets of a key's day, so that a busy key lies in many."""
+    return BucketTable(spark, table, "key binary, day date, timestamp timestamp, offset bigint, partition int, value binary", ["key", "day"])
+
+
+def merge_note_history(spark: SparkSession, table: str, increment: DataFrame, version: int) -> None:
+    """Add device notes (``key``, ``value``, ``timestamp``, ``offset``, ``partition``) to the history, in any order.
+
+    Of several records of a key at one time only that with the largest offset,
+    then partition, counts.  Records that repeat a value stay in the table: a
+    late one between them can split the span that they make up.
+    """
+    history = note_history_table(spark, table)
+    new = increment.where(F.col("key").isNotNull()).withColumn("day", utc_date(F.col("timestamp")))
+    touched = history.touched(new)
+    both = history.read(version, touched).unionByName(new.select("key", "day", "timestamp", "offset", "partition", "value"))
+    best = both.groupBy("key", "day", "timestamp").agg(F.max(F.struct("offset", "partition", "value")).alias("r"))
+    history.replace(touched, best.select("key", "day", "timestamp", "r.*"), version)
+
+
+def note_spans(notes: DataFrame) -> DataFrame:
+    """The spans in which each value of each key held: from its record to the next with another value or a tombstone.
+
+    Both steps, dropping repeats and finding the next change, compare
+    neighbours within an hour of a key and pass one row on from hour to hour.
+    """
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(3600 * MICROS_PER_SECOND))
+    before = adjacent(notes, ["key"], ["timestamp"], ["value"], hour, "previous", out="before")
+    changes = before.where(F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value"))).select("key", "timestamp", "value")
+    spans = adjacent(changes, ["key"], ["timestamp"], ["timestamp"], hour, "next", out="after").where(F.col("value").isNotNull())
+    return spans.select(utf8_text(F.col("key")).alias("key"), utf8_text(F.col("value")).alias("value"),
+                        F.col("timestamp").alias("valid_from"), F.col("after.timestamp").alias("valid_to"))
+
+
+def device_note_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all device notes into a history table and return the spans that it holds."""
+    table = work_dir(spark, "note-history")
+    merge_note_history(spark, table, read_table(spark, data_dir, "topic_records").where(F.col("topic") == NOTES_TOPIC), 0)
+    return note_spans(note_history_table(spark, table).read())
+
+
 def topic_producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records equal in topic, partition, key, value and time at different offsets."""
     # copies and retries share topic, partition and time, so one shuffle serves both steps

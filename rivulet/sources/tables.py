@@ -66,14 +66,12 @@ def latest_snapshot(spark: SparkSession, table: str, below: int | None = None) -
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    versions = sorted(
-        (s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("v=")),
-        key=lambda v: int(v.removeprefix("v=")),
-    )
-    done = [v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{v}/_SUCCESS"))]
-    if below is not None:
-        done = [v for v in done if int(v.split("=", 1)[1]) < below]
-    return f"{table}/{done[-1]}" if done else None
+    versions = sorted((int(name.removeprefix("v=")), name) for s in fs.listStatus(hpath)
+                      if (name := s.getPath().getName()).startswith("v="))
+    for number, name in reversed(versions):
+        if (below is None or number < below) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/_SUCCESS")):
+            return f"{table}/{name}"
+    return None
 
 
 def next_version(current: str | None, version: int | None) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
                                TimestampType)
 
 from rivulet.functions.hashing import crc32_partition
-from rivulet.sources.tables import path_exists, stream_source
+from rivulet.sources.tables import latest_snapshot, stream_source
 
 ENVELOPE = StructType([
     StructField("key", BinaryType()),
@@ -64,11 +64,16 @@ def as_text_records(df: DataFrame) -> DataFrame:
                      F.col("value").cast("string").alias("value"), "timestamp", "timestampType")
 
 
-def _next_offset(spark: SparkSession, target: str) -> int:
-    if not path_exists(spark, target):
-        return 0
-    row = spark.read.schema(ENVELOPE).parquet(target).agg(F.max("offset")).first()
-    return 0 if row is None or row[0] is None else int(row[0]) + 1
+def _end_of(spark: SparkSession, target: str) -> tuple[int, int]:
+    """(number of the next publication, next offset) of a topic folder; offsets rise, so only the newest publication is read."""
+    newest = latest_snapshot(spark, target)
+    number = 0 if newest is None else int(newest.rsplit("v=", 1)[1]) + 1
+    while newest is not None:
+        last = spark.read.schema(ENVELOPE).parquet(newest).agg(F.max("offset")).first()[0]
+        if last is not None:
+            return number, last + 1
+        newest = latest_snapshot(spark, target, below=int(newest.rsplit("v=", 1)[1]))  # that publication was empty
+    return number, 0
 
 
 def publish(df: DataFrame, target: str, topic: str, kafka_servers: str | None = None,
@@ -76,9 +81,10 @@ def publish(df: DataFrame, target: str, topic: str, kafka_servers: str | None =
     """Publish rows with ``key`` (nullable), ``value`` and optional ``partition`` (batch).
 
     To Kafka when ``kafka_servers`` is given.  Otherwise the records are
-    appended to the topic folder ``target`` as envelopes partitioned by
-    partition; each gets a unique offset above the folder's current end (the
-    log may have gaps, as a compacted log does) and log-append time.  Without a
+    added to the topic folder ``target`` as envelopes, in a folder for each
+    publication that holds one for each partition; each gets a unique offset
+    above the topic's current end (the log may have gaps, as a compacted log
+    does) and log-append time.  Without a
     partition column, a keyed record goes to the partition of its key's CRC-32
     and the others are spread over all ``partitions``.
     """
@@ -93,12 +99,12 @@ def publish(df: DataFrame, target: str, topic: str, kafka_servers: str | None =
     if "partition" not in out.columns:
         out = out.withColumn("partition", F.coalesce(
             crc32_partition(F.col("key"), partitions), F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int")))
-    base = _next_offset(out.sparkSession, target)
+    number, base = _end_of(out.sparkSession, target)
     out = (out.withColumn("topic", F.lit(topic))
            .withColumn("offset", F.lit(base) + F.monotonically_increasing_id())
            .withColumn("timestamp", F.current_timestamp())
            .withColumn("timestampType", F.lit(1)))
-    out.select(*ENVELOPE_COLUMNS).write.mode("append").partitionBy("partition").parquet(target)
+    out.select(*ENVELOPE_COLUMNS).write.mode("overwrite").partitionBy("partition").parquet(f"{target}/v={number:06d}")
 
 
 def consume(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -27,19 +27,6 @@ def close_input(spark: SparkSession, source_dir: str, marker: DataFrame, name: s
     marker.coalesce(1).write.mode("overwrite").parquet(f"{source_dir.rstrip('/')}/{name}")
 
 
-def foreach_batch_idempotent(write: Callable[[DataFrame, str], None], path: str):
-    """A ``foreachBatch`` function that writes batch ``n`` to ``path/batch=n``, replacing it.
-
-    A batch replayed after a failure overwrites its own earlier output, so
-    the folder holds each batch once.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write(batch, f"{path.rstrip('/')}/batch={batch_id}")
-
-    return run
-
-
 def tee(batch: DataFrame, writers: Sequence[Callable[[DataFrame], None]]) -> None:
     """Feed one result to several sinks: compute it once (persisted), write it with each writer."""
     batch.persist()

@@ -8,10 +8,9 @@
   trigger request each (stable request id) and a quarantine of bad bodies.
 * ``word_counts``: closed 10 s word-count windows written as JSON lines.
 
-Repeated deliveries are removed by stateful dedupe on the record identity
-(bounded by a watermark where the identity has a time), and every output
-folder is written by a sink that commits a micro-batch once, so restarts
-neither lose nor repeat rows.
+Repeated deliveries are removed by record identity, however late they come,
+and every output folder is written by a sink that commits a micro-batch once,
+so restarts neither lose nor repeat rows.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ from rivulet.operators.rules import TEMPERATURE_RULES, fire_rules
 from rivulet.sources.access_log import parse_access_lines
 from rivulet.sources.outbox import request_id
 from rivulet.sources.tables import stream_source
-from rivulet.streaming.control import foreach_batch_idempotent, run_available
+from rivulet.streaming.control import run_available
+from rivulet.streaming.seen import SeenNumbers
 
 
 def _stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None):
@@ -55,10 +55,15 @@ def ingest_access_logs(spark: SparkSession, source: str, table: str, quarantine:
     """Raw ``(log_file, line_no, line)`` rows to typed requests and rejected lines."""
     from rivulet.plans.access import REQUEST_COLUMNS
 
-    lines = _stream(spark, source, schema, max_files_per_trigger).dropDuplicates(["log_file", "line_no"])
-    parsed = parse_access_lines(lines, "line", "request").select("*", "request.*").drop("request")
-    body = _split_writer("parsed", REQUEST_COLUMNS, ["log_file", "line_no", "line"], table, quarantine)
-    run_available(parsed.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint))
+    seen = SeenNumbers(spark, f"{checkpoint}/seen", "line_no", ["log_file string"])
+    write = _split_writer("parsed", REQUEST_COLUMNS, ["log_file", "line_no", "line"], table, quarantine)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        lines = seen.unseen(batch.select("log_file", "line_no", "line"), batch_id)
+        write(parse_access_lines(lines, "line", "request").select("*", "request.*").drop("request"), batch_id)
+
+    run_available(_stream(spark, source, schema, max_files_per_trigger).writeStream.foreachBatch(run)
+                  .option("checkpointLocation", checkpoint))
 
 
 def ingest_run_events(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
@@ -138,16 +143,16 @@ def latest_temperature_state(spark: SparkSession, source: str, table: str, check
                              max_files_per_trigger: int | None = None) -> None:
     """Keep the per-sensor latest-temperature table current, one upsert per micro-batch.
 
-    Messages are deduplicated by id before the merge, however late a repeat
-    arrives, so a redelivered message counts once and a late one still counts.
+    A redelivered message counts once, however late it comes, and a late one
+    still counts.  The table is read with ``plans.sensors.held_temperatures``.
     """
     from rivulet.plans.sensors import merge_latest_temperatures
 
     m = _stream(spark, source, schema, max_files_per_trigger).where(
         (F.col("exchange") == "") & (F.col("routing_key") == "temperature"))
-    m = m.dropDuplicates(["message_id", "published_at"])
+    seen = SeenNumbers(spark, f"{checkpoint}/seen", "message_id")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_temperatures(spark, table, batch, version=batch_id)
+        merge_latest_temperatures(spark, table, seen.unseen(batch, batch_id), version=batch_id)
 
     run_available(m.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))

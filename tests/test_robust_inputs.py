@@ -2,13 +2,11 @@
 
 import zlib
 
-from pyspark.sql import functions as F
-
 from rivulet.functions.decode import with_json_fields, with_json_int
 from rivulet.plans import sensors
 from rivulet.sources.access_log import parse_access_lines
 from rivulet.sources.outbox import deliver, pending
-from rivulet.sources.tables import latest_snapshot, read_table
+from rivulet.sources.tables import read_table
 from rivulet.sources.topics import consume, publish
 from rivulet.streaming import ingest
 from tests.compare import diff
@@ -63,6 +61,5 @@ def test_temperature_streams_keep_late_messages(spark, sf001, scratch):
         ingest.latest_temperature_state(spark, f"{scratch}/msgs", table, f"{scratch}/ck2", raw.schema)
     want = sensors.temperature_rule_actions(spark, sf001)
     assert not diff(rows(spark.read.parquet(box).select(*want.columns)), rows(want))
-    state = spark.read.parquet(latest_snapshot(spark, table))
     want = sensors.sensor_latest_temperature(spark, sf001)
-    assert not diff(rows(state.select("sender", F.col("readings").cast("long"))), rows(want.select("sender", "readings")))
+    assert not diff(rows(sensors.held_temperatures(spark, table)), rows(want))

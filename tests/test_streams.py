@@ -85,19 +85,6 @@ def test_temperature_outbox_stream(spark, sf001, scratch):
     assert not diff(rows(got.select(*want.columns)), rows(want))
 
 
-def test_latest_temperature_state_stream(spark, sf001, scratch):
-    src, table, ck = f"{scratch}/msgs", f"{scratch}/state", f"{scratch}/ck"
-    raw = read_table(spark, sf001, "queue_messages")
-    raw.orderBy("published_at").write.parquet(f"{src}/increment-0")
-    ingest.latest_temperature_state(spark, src, table, ck, raw.schema)
-    from rivulet.sources.tables import latest_snapshot
-
-    state = spark.read.parquet(latest_snapshot(spark, table))
-    got = state.select("sender", F.coalesce(F.col("latest.temperature"), F.lit(30)).alias("temperature"),
-                       F.col("latest.published_at").alias("as_of"), F.col("readings").cast("long").alias("readings"))
-    assert not diff(rows(got), rows(sensors.sensor_latest_temperature(spark, sf001)))
-
-
 def test_word_count_stream_writes_closed_windows(spark, sf001, scratch):
     src, out, ck = f"{scratch}/sentences", f"{scratch}/counts", f"{scratch}/ck"
     raw = read_table(spark, sf001, "sentences")
@@ -151,18 +138,3 @@ def test_bounded_dedupe_horizon_keeps_every_record_of_an_ordered_log(spark, sf00
     consume(spark, src, table, f"{scratch}/ck", dedupe_within="1 day")
     got = spark.read.parquet(table).select(*topics.topic_consume_resume(spark, sf001).columns)
     assert not diff(rows(got), rows(topics.topic_consume_resume(spark, sf001)))
-
-
-def test_flagship_stream_with_restarts_equals_batch(spark, sf001, scratch):
-    from rivulet.streaming.numbers import finish_number_join, run_number_join
-
-    src, out, ck = f"{scratch}/topic", f"{scratch}/joins", f"{scratch}/ck"
-    recs = read_table(spark, sf001, "topic_records")
-    us = F.unix_micros("timestamp")
-    lo, hi = recs.agg(F.min(us), F.max(us)).first()
-    for k in range(2):
-        # the log's files arrive in time order, as an export of a live topic would
-        recs.where(F.floor((us - F.lit(lo)) * 2 / F.lit(hi - lo + 1)) == k).write.mode("append").parquet(src)
-        run_number_join(spark, src, out, ck)
-    finish_number_join(spark, src, out, ck)
-    assert not diff(rows(spark.read.parquet(out)), rows(numbers.number_topic_join(spark, sf001)))
