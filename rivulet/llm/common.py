@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,6 +50,17 @@ class Scratch:
         df.write.parquet(self.paths[-1])
         return self.spark.read.parquet(self.paths[-1])
 
+    def drop(self, table: DataFrame) -> None:
+        """Remove a table before the block ends, once all that needs it is written."""
+        folders = {p for p in self.paths if any(f"{p.rsplit('/', 1)[1]}/" in file for file in table.inputFiles())}
+        self.paths = [p for p in self.paths if p not in folders]
+        self._delete(folders)
+
+    def _delete(self, paths: Iterable[str]) -> None:
+        for path in paths:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
     def __enter__(self) -> Scratch:
         self.batch_bytes = self.spark.conf.get(BATCH_BYTES, None)
         self.spark.conf.set(BATCH_BYTES, str(MAX_BATCH_BYTES))
@@ -60,9 +71,7 @@ class Scratch:
             self.spark.conf.unset(BATCH_BYTES)
         else:
             self.spark.conf.set(BATCH_BYTES, self.batch_bytes)
-        for path in self.paths:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        self._delete(self.paths)
 
 
 def if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:

@@ -120,7 +120,10 @@ def _postings(rows: DataFrame, scratch: Scratch) -> DataFrame:
     members = scratch.save(heads.select("group", "class", "n").distinct(), "group-members")
     crowded = members.groupBy("group").agg(F.min("class").alias("_low"), F.max("class").alias("_high")).where("_low != _high")
     inside = members.join(crowded.select("group"), "group").select(F.col("group").alias("token"), "class", "n", F.lit(0).alias("at"))
-    return scratch.save(shared.join(members.select("group", "class"), "group").select("token", "class", "n", "at").union(inside), "postings")
+    postings = scratch.save(shared.join(members.select("group", "class"), "group").select("token", "class", "n", "at").union(inside), "postings")
+    for used in (shared, members):
+        scratch.drop(used)
+    return postings
 
 
 def _may_link(percent: int, a: str = "a", b: str = "b"):
@@ -231,9 +234,8 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b")).distinct()
 
 
-def _components(docs: DataFrame, rows: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _components(docs: DataFrame, rows: DataFrame, postings: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """(``node``, ``component``) for every class that has links."""
-    postings = _postings(rows, scratch)
     placed = postings.withColumn("c", F.col("class"))
     pairs = scratch.save(_ordered(_near_pairs(placed, 0, percent)), "pairs")
     # Only shingles with more documents than a neighbourhood can bring pairs later that aren't there yet.
@@ -261,8 +263,11 @@ def _linked(docs: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
 
     Rows are in order of id, those without one last, and then of text hash.  Without words there is no ``first``.
     """
-    rows = scratch.save(prefixes(docs, shingle_counts(docs), percent), "prefixes")
-    components = _components(docs, rows, percent, scratch)
+    heads = scratch.save(prefixes(docs, shingle_counts(docs), percent), "prefixes")
+    postings = _postings(heads, scratch)
+    rows = scratch.save(heads.drop("group", "prefix"), "classes")
+    scratch.drop(heads)  # by far the largest table
+    components = _components(docs, rows, postings, percent, scratch)
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     ids = scratch.save(rows.where("n > 0").groupBy("class").agg(F.min(row).alias("least")), "class-ids")
     placed = scratch.save(ids.join(components, F.col("class") == F.col("node"), "left").select(
