@@ -22,9 +22,6 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_REPEATS = 2
 
-# Boundary documents of at most this share of their source's target are never cut.
-WHOLE_SHARE = 0.01
-
 # Each of the steps splits a bucket into 2**12; three of them separate 2**36 positions.
 BUCKET_BITS = 12
 STEPS = 3
@@ -132,40 +129,22 @@ def mix_thresholds(rows: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
     return _thresholds(rows, source_targets(sizes, weights, share, max_repeats))
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its ``n``-th word, white space kept."""
-    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    return F.array_join(F.slice(pieces, F.lit(1), n.cast("int")), "")
-
-
-def take_mix(docs: DataFrame, cut: str | None = None, **options) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it.
+def take_mix(docs: DataFrame, **options) -> DataFrame:
+    """The mixed corpus: every document as often as the mix takes it, always whole.
 
     The columns of ``docs`` and ``copy`` (1, 2, ...), which replaces a column
-    of that name.  A boundary document that is small against its source's
-    target is taken whole or not at all, whichever is nearer.  The last copy of
-    a larger one is cut after the words that the mix still takes, and its
-    ``n_chars``, where there is one, is counted anew; ``cut`` names a column
-    that is true for such copies.  Documents of which nothing is taken are left
-    out.
+    of that name.  The boundary document of a source is taken once more or not,
+    whichever comes nearer to the target, so a source misses its target by half
+    that document at most.  Documents of which nothing is taken are left out.
     """
     with Scratch(docs.sparkSession) as scratch:
         thresholds = mix_thresholds(scratch.save(_measured(docs), "mix-sizes"), **options)
     documents = F.struct(*docs.columns)  # keeps their names apart from those of the thresholds
     rows = docs.select(documents.alias("doc"), n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("place"))
-    taken = _taken(F.col("size"), F.col("place"))
-    small = (F.col("size") > 0) & (F.col("bucket_size") <= F.col("target") * WHOLE_SHARE)
-    taken = F.when(small, F.round(taken / F.col("size")).cast("long") * F.col("size")).otherwise(taken)
-    rows = rows.join(thresholds, F.col("doc.source").eqNullSafe(F.col("source"))).select("doc", "size", taken.alias("taken")).where("taken > 0")
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    is_cut = left < F.col("size")
-    text = F.when(is_cut, first_words(F.col("doc.text"), left)).otherwise(F.col("doc.text"))
-    new = {"text": text}
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(is_cut, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("doc.n_chars"))
-    return rows.withColumn("copy", F.explode(copies)).select(
-        *[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns if c.lower() != "copy"], "copy", *([is_cut.alias(cut)] if cut else []))
+    times = F.when(F.col("size") > 0, F.round(_taken(F.col("size"), F.col("place")) / F.col("size"))).otherwise(0).cast("int")
+    rows = rows.join(thresholds, F.col("doc.source").eqNullSafe(F.col("source"))).select("doc", times.alias("times")).where("times > 0")
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(
+        *[F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "copy"], "copy")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

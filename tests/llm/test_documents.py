@@ -53,21 +53,22 @@ def test_mix_meets_its_targets(docs):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.plan_mix(docs.repartition(5)).collect()))
     mixed = mixing.take_mix(docs)
     assert mixed.columns == [*docs.columns, "copy"]
-    assert sum(len(WORDS.findall(r["text"])) for r in mixed.collect()) == sum(r["taken"] for r in rows)
+    largest = max(r["size"] for r in rows)
+    per_source = Counter()
+    for r in mixed.collect():
+        per_source[r["source"]] += len(WORDS.findall(r["text"]))
+    assert all(abs(per_source[source] - target) <= largest / 2 + 1 for source, target in taken)
     assert mixing.take_mix(empty(docs)).count() == 0
 
 
-def test_mix_cuts_only_large_documents_and_counts_them_anew(spark):
-    def mixed(n):
-        rows = [(i, t := " ".join(sentence(i, 7)), "s", len(t)) for i in range(n)]
-        docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
-        return {r[0]: r[1] for r in rows}, mixing.take_mix(docs, cut="cut", share=1.55).collect()
-
-    for n, cuts in ((3, 1), (5001, 0)):
-        whole, rows = mixed(n)
-        assert all(r["n_chars"] == len(r["text"]) and r["cut"] == (r["text"] != whole[r["doc_id"]]) for r in rows)
-        assert sum(r["cut"] for r in rows) == cuts
-        assert abs(len(rows) - 1.55 * n) <= 1
+def test_mix_takes_whole_documents(spark):
+    for n in (1, 3, 501):
+        whole = {i: " ".join(sentence(i, 7)) for i in range(n)}
+        docs = spark.createDataFrame([(i, t, "s", 9, 8) for i, t in whole.items()], "doc_id long, text string, source string, copy int, cut int")
+        rows = mixing.take_mix(docs, share=1.55).collect()
+        assert all(r["text"] == whole[r["doc_id"]] and r["cut"] == 8 for r in rows)
+        assert abs(len(rows) - 1.55 * n) <= 0.5 + 1e-9
+        assert len({(r["doc_id"], r["copy"]) for r in rows}) == len(rows)
 
 
 def test_repeated_passages_match_brute_force(docs, texts):
