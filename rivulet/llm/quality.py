@@ -22,8 +22,7 @@ from rivulet.sources.tables import read_table
 
 DICTIONARY_BYTES = 32_768
 PIECE_BYTES = 400
-SAMPLE_ROWS = 6_000
-SAMPLE_PIECES = 80
+SAMPLE_ROWS = 4_000
 THRESHOLD = 0.3
 FOLDS = 5
 
@@ -33,14 +32,6 @@ def _pieces(text: str | None) -> list[bytes]:
     return [raw[i:i + PIECE_BYTES] for i in range(0, len(raw), PIECE_BYTES)]
 
 
-def _spread(text: str | None, most: int = SAMPLE_PIECES) -> list[bytes]:
-    """All pieces of a text, or ``most`` of them at even distances from its start to its end."""
-    pieces = _pieces(text)
-    if len(pieces) <= most:
-        return pieces
-    return [pieces[i * (len(pieces) - 1) // (most - 1)] for i in range(most)]
-
-
 @dataclass(frozen=True)
 class QualityModel:
     """Two dictionaries and the weights of the logistic curve over ``features``; a few dozen kilobytes."""
@@ -105,10 +96,8 @@ def held_out(doc_id: Column, folds: int = FOLDS) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from ``sample_rows`` labelled documents outside the held-out fold, those with the smallest id hashes.
 
-    Half of them make the dictionaries, each with up to ``SAMPLE_PIECES`` pieces
-    from all over its text, so the pieces fit in memory at any corpus size.  The
-    other half make the curve, from features of whole texts.  If one kind of
-    text is missing, every score is 0.5.
+    Half of them make the dictionaries and the other half the curve, all from
+    whole texts.  If one kind of text is missing, every score is 0.5.
     """
     chosen = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
         F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
@@ -119,7 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
         @F.pandas_udf("array<binary>")
         def pieces(texts: pd.Series) -> pd.Series:
-            return texts.map(_spread)
+            return texts.map(_pieces)
 
         words = rows.where(for_words).select("doc_id", "quality", pieces("text").alias("pieces")).toPandas().sort_values("doc_id")
         samples = [[bytes(p) for own in words.loc[words["quality"] == q, "pieces"] for p in own] for q in (1, 0)]
