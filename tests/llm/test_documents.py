@@ -278,3 +278,14 @@ def test_secret_scan_matches_plain_expressions(spark, docs):
     assert secrets.trigram_query(secrets.parser.parse("[0-9a-f]+")) is None
     assert secrets.trigram_query(secrets.parser.parse("(abc|xyz)+d")) == ("or", "abc", "xyz")
     assert secrets.find_secrets(docs).where(F.size("secrets") > 0).count() == 0
+
+
+def test_archives_of_others_with_other_records():
+    block = b"software: a crawler\r\n"
+    page = b"HTTP/1.1 200 OK\r\n\r\n<p>hello"
+    records = [(b"warcinfo", b"application/warc-fields", block), (b"response", b"application/http; msgtype=response", page)]
+    stream = io.BytesIO(b"".join(
+        b"WARC/1.0\r\nWARC-Type: %b\r\nWARC-Record-ID: <urn:x:%b>\r\nContent-Type: %b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+        % (kind, kind, content, len(body), body) for kind, content, body in records))
+    got = [(r["record_type"], r["data"], r["payload_digest"]) for r in warc.read_records(stream)]
+    assert got == [("warcinfo", block, hashlib.sha1(block).hexdigest()), ("response", b"<p>hello", hashlib.sha1(b"<p>hello").hexdigest())]
