@@ -3,7 +3,8 @@
 Low-quality documents go, one document of each near-duplicate group stays,
 documents with benchmark passages go, personal data is replaced, and the
 sources are mixed to their target weights.  Every stage is written as Parquet
-before the next one reads it, so a failed run repeats one stage at most.
+before the next one reads it, and a run that is given the folder of a failed one
+goes on after the last stage that was complete.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.llm import decontamination, mixing, near_duplicates, quality, surrogates
-from rivulet.llm.common import saved
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import path_exists, read_table, work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +49,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``; ``folder`` holds the tables of the stages, by default a fresh one."""
+    folder = folder or work_dir(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
+        table = f"{folder}/{name}"
+        if not path_exists(spark, f"{table}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(table)
+        docs = spark.read.parquet(table)
     return STAGES[-1][1](spark, docs, sf_dir)
