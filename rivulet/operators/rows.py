@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rivulet.functions.hashing import salted_bucket
+from rivulet.sources.tables import work_dir
 
 # Largest number of rows a side may hold to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
@@ -126,11 +127,25 @@ def choose_branch(identity: Column, salt: str, n_slots: int, first_branch_slots:
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str = "position") -> DataFrame:
     """1-based position of each row within its ``by`` group under ``order``.
 
-    Meant for dimension tables (hosts, paths of a day): one group is sorted
-    by one task.
+    The rows are dealt into ranges of group and order, which are written once.
+    Positions count within a range and go on from the rows that the group has
+    in earlier ranges, so a group that holds most rows is spread over many
+    tasks.
     """
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(out, F.row_number().over(w))
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = work_dir(spark, "ranges")
+    df.repartitionByRange(parts, *by, *order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    ranges = spark.read.parquet(folder)
+    counts = ranges.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*[F.col(c).alias(f"_by_{c}") for c in by], F.col("_range").alias("_r"),
+                           F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    same = F.col("_range") == F.col("_r")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    within = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
+    return ranges.withColumn(out, within).join(starts, same).withColumn(out, F.col(out) + F.col("_start")).select(*df.columns, out)
 
 
 def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,

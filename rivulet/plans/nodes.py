@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.hashing import salted_bucket
+from rivulet.functions.time import MICROS_PER_SECOND
 from rivulet.operators.compare import flag_present, reconcile_action
+from rivulet.operators.ordered import adjacent
 from rivulet.operators.rows import Check, drop_copies, rank_within, select_by_attributes, select_matching, validate
 from rivulet.sources.tables import read_table, work_dir
 
@@ -33,6 +35,11 @@ def attr(name: str):
     return F.try_element_at(F.col("attrs"), F.lit(name))
 
 
+def node_rank():
+    """The rank attribute of a node; null unless it is digits only."""
+    return F.when(attr("rank").rlike(r"\A[0-9]+\z"), attr("rank").try_cast("int"))
+
+
 def select_nodes_by_pattern(spark: SparkSession, data_dir: str, include: str = "web.*",
                             exclude: str = "web0+1.*") -> DataFrame:
     return select_matching(nodes(spark, data_dir), "name", include, exclude).select("name", "hostname")
@@ -46,10 +53,9 @@ def select_nodes_by_attributes(spark: SparkSession, data_dir: str, equals: dict
 
 def rank_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per role, nodes in ascending rank (digits only, else null and last), then name."""
-    n = nodes(spark, data_dir).select("name", attr("role").alias("role"), attr("rank").alias("_r"))
-    n = n.withColumn("rank", F.when(F.col("_r").rlike(r"\A[0-9]+\z"), F.col("_r").try_cast("int")))
+    n = nodes(spark, data_dir).select("name", attr("role").alias("role"), node_rank().alias("rank"))
     ranked = rank_within(n, ["role"], [F.col("rank").asc_nulls_last(), F.col("name").asc()])
-    return ranked.select("role", "name", "rank", "position")
+    return ranked.select("role", "name", "rank", F.col("position").cast("int").alias("position"))
 
 
 def sample_one_node_per_role(spark: SparkSession, data_dir: str, salt: str = "pick") -> DataFrame:
@@ -74,6 +80,55 @@ def service_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("host", "service", "desired", "observed", "action", "checked_at")
 
 
+# Commands by operating system family and action; %s is the service.
+COMMANDS = {
+    ("unix", "start"): "sudo /etc/init.d/%s start",
+    ("unix", "stop"): "sudo /etc/init.d/%s stop",
+    ("unix", "install"): "sudo apt-get install -y %s",
+    ("windows", "start"): "Start-Service -Name %s",
+    ("windows", "stop"): "Stop-Service -Name %s",
+    ("windows", "install"): "Install-WindowsFeature -Name %s",
+}
+
+
+def service_remediation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The command for each host service that must be started, stopped or installed, and its place in the dispatch.
+
+    All hosts of one service and action are visited one at a time, by rank and
+    name.  Actions on unknown hosts or operating systems are written to a table
+    of their own.  Nothing is executed.
+    """
+    known = nodes(spark, data_dir).select(F.col("name").alias("host"), F.lower(F.btrim(attr("osFamily"), F.lit(" \t\r\n"))).alias("os_family"),
+                                          node_rank().alias("rank"))
+    due = service_reconcile(spark, data_dir).where(F.col("action").isin("start", "stop", "install")).select("host", "service", "action")
+    command = F.coalesce(*[F.when((F.col("os_family") == family) & (F.col("action") == action), F.format_string(text, "service"))
+                           for (family, action), text in COMMANDS.items()])
+    folder = work_dir(spark, "remediation")
+    due.join(known, "host", "left").withColumn("command", command).withColumn(
+        "planned", F.col("command").isNotNull()).write.partitionBy("planned").parquet(folder)
+    planned = spark.read.parquet(folder).where("planned = 'true'").drop("planned")
+    ranked = rank_within(planned, ["service", "action"], [F.col("rank").asc_nulls_last(), F.col("host").asc()])
+    return ranked.select("host", "service", "action", "os_family", "command", "position")
+
+
+def service_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds up, down and unknown per host, service and UTC day; a state holds from its check to the next one."""
+    best = checks(spark, data_dir).groupBy("host", "service", "checked_at").agg(F.max_by("observed", "check_id").alias("observed"))
+    day = 86_400 * MICROS_PER_SECOND
+    after = adjacent(best, ["host", "service"], ["checked_at"], ["checked_at"], F.floor(F.unix_micros("checked_at") / F.lit(day)), "next", out="after")
+    held = after.select("host", "service", "observed", F.unix_micros("checked_at").alias("a"), F.unix_micros("after.checked_at").alias("b")).where("a < b")
+    days = F.sequence(F.floor(F.col("a") / F.lit(day)), F.floor((F.col("b") - 1) / F.lit(day)))
+    parts = held.withColumn("d", F.explode(days)).withColumn("s", (F.least("b", (F.col("d") + 1) * day) - F.greatest("a", F.col("d") * day)))
+    up, down = F.col("observed") == "running", F.col("observed").isin("stopped", "not-found")
+
+    def seconds(when):
+        return (F.sum(F.when(when, F.col("s")).otherwise(0)) / F.lit(MICROS_PER_SECOND))
+
+    out = parts.groupBy("host", "service", F.date_from_unix_date(F.col("d").cast("int")).alias("day")).agg(
+        seconds(up).alias("up_s"), seconds(down).alias("down_s"), seconds(~F.coalesce(up | down, F.lit(False))).alias("unknown_s"))
+    return out.withColumn("uptime", F.try_divide("up_s", F.col("up_s") + F.col("down_s")))
+
+
 def service_presence(spark: SparkSession, data_dir: str, service: str = "nginx") -> DataFrame:
     seen = checks(spark, data_dir).where(
         (F.col("service") == service) & F.col("observed").isin("running", "stopped"))
@@ -129,8 +184,6 @@ def service_flapping(spark: SparkSession, data_dir: str, min_changes: int = 3) -
     the comparison is blocked by day, so a long history is spread over
     many tasks.
     """
-    from rivulet.operators.ordered import adjacent
-
     c = checks(spark, data_dir).where(F.col("observed").isNotNull())
     block = F.floor(F.unix_micros("checked_at") / F.lit(86_400_000_000))
     prev = adjacent(c, ["host", "service"], ["checked_at", "check_id"], ["observed"], block, "previous", "prev")

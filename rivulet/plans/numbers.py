@@ -99,6 +99,27 @@ def number_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("partition", "offset", utf8_text(F.col("value")).alias("value"), "reason")
 
 
+def number_note_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid number with the note that its device had at that moment.
+
+    Numbers and notes of a key are put in one order of time.  The note of a
+    number is the last one before it, found hour by hour, so that a busy key is
+    spread over many tasks.
+    """
+    records = read_table(spark, data_dir, "topic_records")
+    decoded = with_json_int(records.where(F.col("topic") == NUMBERS_TOPIC), "value", "number", "d")
+    number = decoded.groupBy("partition", "offset").agg(F.first(F.struct("key", "timestamp", "d")).alias("r")).where(F.col("r.d.reason").isNull())
+    number = number.select("partition", "offset", "r.key", "r.timestamp", "r.d.number", F.lit(1).alias("turn"))
+    notes = records.where((F.col("topic") == "device-notes") & F.col("key").isNotNull()).select(
+        "partition", "offset", "key", "timestamp", F.struct("timestamp", "offset", "partition", "value").alias("seen"), F.lit(0).alias("turn"))
+    both = number.unionByName(drop_copies(notes), allowMissingColumns=True)
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(3600 * MICROS_PER_SECOND))
+    # a null key joins nothing across hours and so finds no note, as it should
+    found = prior_max(both, ["key"], ["timestamp", "turn", "partition", "offset"], "seen", "note", hour, strict=False).where("turn = 1")
+    return found.select("partition", "offset", utf8_text(F.col("key")).alias("key"), "number", "timestamp", utf8_text(F.col("note.value")).alias("note"),
+                        F.when(F.col("note.value").isNotNull(), F.col("note.timestamp")).alias("noted_at"))
+
+
 def relay_lines(results: DataFrame) -> DataFrame:
     """The JSON array text [key, sum_left, sum_right] of each join result."""
     from rivulet.sources.files import json_array_line

@@ -1,116 +1,47 @@
 """Held-value rule firings on a stream of temperature messages.
 
-Each sensor's newest valid reading is held and re-evaluated every whole
-second until the sensor's next reading; every tick fires all matching rules.
-The stream keeps, per sensor, only the held reading (its second and value)
-in state.  A new reading closes the held one and emits its firings (held
-seconds per matching rule); an event-time timeout at ``until`` closes the
-last reading once the watermark passes that instant.  Output rows are
-partial counts per (sender, action) and add up to the batch result.
-
-Readings of one sensor must arrive in time order (a queue delivers them in
-publish order); messages repeated within the watermark count once.
+Each sensor's newest reading is held and fires its rules every second until the
+next one.  An older reading that arrives late takes over the seconds from its
+own time to the next reading, so counts that are already written may rise or
+fall.  The stream therefore keeps the valid readings of every sensor, and each
+micro-batch replaces the counts of the sensors that it touches.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from rivulet.operators.rules import TEMPERATURE_RULES, ordered
-from rivulet.streaming.control import close_input, run_available
-
-# Shipped to executors by value with the state function, so executors need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT = "sender string, action string, firings long"
-STATE = "held_sec long, held_temp int"
-
-
-def _firings(sender: str, holds: list[tuple[int, int]]) -> pd.DataFrame:
-    counts: dict[str, int] = {}
-    for temp, seconds in holds:
-        if seconds <= 0:
-            continue
-        for rule in ordered(TEMPERATURE_RULES):
-            if rule.condition(temp):
-                counts[rule.name] = counts.get(rule.name, 0) + seconds
-    return pd.DataFrame({"sender": [sender] * len(counts), "action": list(counts),
-                         "firings": list(counts.values())})
-
-
-def _hold(until_ms: int):
-    until_sec = until_ms // 1000
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sender = key[0]
-        if state.hasTimedOut:
-            held_sec, held_temp = state.get
-            state.remove()
-            yield _firings(sender, [(held_temp, until_sec - held_sec)])
-            return
-        rows = pd.concat(list(batches)).sort_values(["pub_us", "message_id"])
-        held = state.get if state.exists else None
-        holds = []
-        for sec, temp in zip(rows["sec"].tolist(), rows["temperature"].tolist()):
-            if held is not None:
-                holds.append((held[1], min(sec, until_sec) - min(held[0], until_sec)))
-            held = (sec, temp)
-        if state.getCurrentWatermarkMs() < until_ms:
-            state.update(held)
-            state.setTimeoutTimestamp(until_ms)
-        else:  # a timer in the past isn't allowed, and nothing can follow before the end
-            if state.exists:
-                state.remove()
-            holds.append((held[1], max(until_sec - held[0], 0)))
-        yield _firings(sender, holds)
-
-    return step
+from rivulet.plans.sensors import decode_temperature_rows, held_firings
+from rivulet.sources.buckets import BucketTable
+from rivulet.streaming.control import run_available
+from rivulet.streaming.ingest import _stream
+from rivulet.streaming.seen import SeenNumbers
 
 
-def run_held_firings(spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema: StructType,
-                     until: str, lateness: str = "1 hour") -> None:
-    """Process the queue files that have arrived under ``source`` and append partial firing counts."""
-    from rivulet.plans.sensors import decode_temperature_rows
-    from rivulet.streaming.ingest import _stream
+def firing_counts(spark: SparkSession, store: str) -> BucketTable:
+    """Firings so far, one row per sensor and action."""
+    return BucketTable(spark, f"{store}/firings", "sender string, action string, firings bigint", ["sender"])
 
-    until_ms = int(spark.range(1).select(F.unix_millis(F.lit(until).cast("timestamp"))).first()[0])
-    m = _stream(spark, source, schema).where((F.col("exchange") == "") & (F.col("routing_key") == "temperature"))
-    m = m.withWatermark("published_at", lateness).dropDuplicates(["message_id", "published_at"])
-    r = decode_temperature_rows(m.select("message_id", "sender", "published_at", "body")).where(
-        F.col("reason").isNull())
-    r = r.select("sender", "message_id", "published_at", "temperature",
-                 F.unix_micros("published_at").alias("pub_us"),
-                 F.floor(F.unix_micros("published_at") / F.lit(1_000_000)).alias("sec"))
-    out = r.groupBy("sender").applyInPandasWithState(_hold(until_ms), OUTPUT, STATE, "append",
-                                                     GroupStateTimeout.EventTimeTimeout)
-    run_available(out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-                  .outputMode("append"), out_dir)
 
+def run_held_firings(spark: SparkSession, source: str, store: str, schema: StructType, until: str,
+                     max_files_per_trigger: int | None = None) -> None:
+    """Process the queue files that have arrived under ``source``; the last reading of a sensor fires until ``until``.
 
-def finish_held_firings(spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema: StructType,
-                        until: str, lateness: str = "1 hour") -> None:
-    """End the stream: a marker message far in the future times out every held reading."""
-    row = {f.name: None for f in schema.fields}
-    row.update({"message_id": -1, "exchange": "", "routing_key": "temperature", "body": b"0",
-                "sender": "end-of-input", "redelivered": False})
-    marker = spark.createDataFrame([row], schema).withColumn(
-        "published_at", F.timestamp_millis(F.lit(4_102_444_800_000)))
-    close_input(spark, source, marker)
-    run_held_firings(spark, source, out_dir, checkpoint, schema, until, lateness)
-    run_held_firings(spark, source, out_dir, checkpoint, schema, until, lateness)
+    State, progress and counts lie below ``store``.
+    """
+    seen = SeenNumbers(spark, f"{store}/seen", "message_id")
+    readings = BucketTable(spark, f"{store}/readings", "sender string, message_id bigint, published_at timestamp, temperature int", ["sender"])
+    counts = firing_counts(spark, store)
+    end = F.unix_micros(F.lit(until).cast("timestamp"))
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        new = decode_temperature_rows(seen.unseen(batch, batch_id)).where(F.col("reason").isNull())
+        touched = readings.touched(batch)
+        readings.replace(touched, readings.read(batch_id, touched).unionByName(new.select("sender", "message_id", "published_at", "temperature")), batch_id)
+        counts.replace(touched, held_firings(readings.read(batch_id + 1, touched), end), batch_id)
 
-def held_totals(firings: DataFrame) -> DataFrame:
-    """Sum the partial counts into one row per sender and action."""
-    out = firings.groupBy("sender", "action").agg(F.sum("firings").alias("firings"))
-    return out.where(F.col("firings") > 0)
+    messages = _stream(spark, source, schema, max_files_per_trigger).where((F.col("exchange") == "") & (F.col("routing_key") == "temperature"))
+    run_available(messages.select("sender", "message_id", "published_at", "body").writeStream.foreachBatch(run)
+                  .option("checkpointLocation", f"{store}/checkpoint"))

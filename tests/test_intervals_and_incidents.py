@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from rivulet.operators.intervals import load_by_block
+from rivulet.operators.rows import rank_within
 from rivulet.plans.access import error_incidents
 from rivulet.sources.outbox import RESPONSE_SCHEMA, TrialEndpoint, accepted, deliver_pending
 
@@ -28,6 +29,18 @@ def test_load_by_block_matches_brute_force(spark):
     assert got == want
 
 
+def test_positions_in_a_group_that_spans_ranges(spark):
+    pick = random.Random(2)
+    rows = [("big" if i % 9 else None, pick.randrange(40) if i % 5 else None, i) for i in range(900)]
+    df = spark.createDataFrame(rows, "g string, r int, i int")
+    ranked = rank_within(df, ["g"], [F.col("r").asc_nulls_last(), F.col("i").desc()])
+    want = {}
+    for g in ("big", None):
+        for place, i in enumerate(sorted((r is None, r or 0, -i) for h, r, i in rows if h == g), 1):
+            want[-i[2]] = place
+    assert {r["i"]: r["position"] for r in ranked.collect()} == want
+
+
 def test_incidents_match_brute_force(spark):
     pick = random.Random(9)
     lines = [(f, n, f"{f} {n}", pick.randrange(0, 40_000), pick.choice([200, 200, 404, 500, 599, 600]), f"c{pick.randrange(4)}")

@@ -9,6 +9,7 @@ from rivulet.sources.buckets import BucketTable
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import read_topic
 from rivulet.streaming import ingest
+from rivulet.streaming.held import firing_counts, run_held_firings
 from rivulet.streaming.numbers import deliver_results, ingest_numbers
 from rivulet.streaming.seen import SeenNumbers
 from tests.compare import diff
@@ -102,6 +103,13 @@ def test_latest_temperatures_after_every_increment(spark, sf001, scratch):
         assert not diff(rows(sensors.held_temperatures(spark, f"{scratch}/state")), rows(want))
 
 
+def test_held_firings_are_corrected_by_older_readings(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "queue_messages")
+    for source in increments(raw, f"{scratch}/messages"):
+        run_held_firings(spark, source, f"{scratch}/store", raw.schema, sensors.HELD_UNTIL)
+    assert not diff(rows(firing_counts(spark, f"{scratch}/store").read()), rows(sensors.sensor_held_rule_firings(spark, sf001)))
+
+
 def test_copies_of_log_lines_in_later_increments_add_no_row(spark, sf001, scratch):
     raw, out = read_table(spark, sf001, "access_lines"), f"{scratch}/requests"
     for source in increments(raw, f"{scratch}/lines"):

@@ -115,22 +115,6 @@ def test_job_capture_upsert_in_increments(spark, sf001, scratch):
     assert not diff(rows(state), rows(runs.job_captures_upsert(spark, sf001)))
 
 
-def test_held_firings_stream_equals_batch(spark, sf001, scratch):
-    from rivulet.streaming.held import finish_held_firings, held_totals, run_held_firings
-
-    src, out, ck = f"{scratch}/msgs", f"{scratch}/firings", f"{scratch}/ck"
-    raw = read_table(spark, sf001, "queue_messages")
-    us = F.unix_micros("published_at")
-    lo, hi = raw.agg(F.min(us), F.max(us)).first()
-    until = "2026-03-03 00:00:00"
-    for k in range(2):
-        raw.where(F.floor((us - F.lit(lo)) * 2 / F.lit(hi - lo + 1)) == k).write.parquet(f"{src}/increment-{k}")
-        run_held_firings(spark, src, out, ck, raw.schema, until)
-    finish_held_firings(spark, src, out, ck, raw.schema, until)
-    got = held_totals(spark.read.parquet(out))
-    assert not diff(rows(got), rows(sensors.sensor_held_rule_firings(spark, sf001, until=until)))
-
-
 def test_bounded_dedupe_horizon_keeps_every_record_of_an_ordered_log(spark, sf001, scratch):
     src, table = f"{scratch}/log", f"{scratch}/table"
     recs = read_table(spark, sf001, "topic_records")
