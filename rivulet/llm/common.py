@@ -90,7 +90,7 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return list(names)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of one piece hold about ``max_bytes`` (one row at least)."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)

@@ -215,7 +215,7 @@ def _name(text: str, key: bytes) -> str:
 _MAKERS = {"email": _email, "phone": _phone, "card": _card, "ip": _ip, "ipv6": _ipv6, "iban": _iban, "ssn": _ssn, "name": _name, "name part": _name_part}
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=10_000)
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of one entity."""
     return _MAKERS[kind](text, key)
