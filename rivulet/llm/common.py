@@ -33,6 +33,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """From now on, Python functions of this session get their rows in batches of ``MAX_BATCH_BYTES``."""
+    spark.conf.set(BATCH_BYTES, str(MAX_BATCH_BYTES))
+
+
 class Scratch:
     """Written tables that only one computation needs: ``with Scratch(spark) as scratch`` removes them at the end.
 
