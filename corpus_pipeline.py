@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.llm import decontamination, mixing, near_duplicates, quality, surrogates
+from rivulet.llm.common import small_batches
 from rivulet.sources.tables import path_exists, read_table, work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    small_batches(spark)  # also holds while the result is written
     return quality.keep_good(docs, read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
 
 
@@ -32,6 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every person's data a surrogate."""
+    small_batches(spark)
     return surrogates.with_surrogates(docs, surrogates.surrogate_key(spark))
 
 
