@@ -104,3 +104,21 @@ def sequence_gaps(df: DataFrame, by: Sequence[str], seq: str, block: Column) ->
         (nv - 1).alias("gap_to"),
     )
     return gaps.withColumn("missing", F.col("gap_to") - F.col("gap_from") + 1)
+
+
+def totals_before(points: DataFrame, facts: DataFrame, by: Sequence[str], at: str, values: Sequence[str], step: int) -> DataFrame:
+    """Add to each row of ``points`` the sums of ``values`` over the ``facts`` of its ``by`` group with a smaller ``at``.
+
+    ``at`` is a whole number in both tables, such as microseconds, and blocks
+    are ``step`` long.  A point without earlier facts gets 0.  The ``by``
+    columns hold no nulls.
+    """
+    both = points.withColumn("_point", F.lit(True)).unionByName(facts.select(*by, at, *values), allowMissingColumns=True)
+    both = both.withColumn(_BLOCK, F.col(at) - F.pmod(at, F.lit(step)))
+    within = Window.partitionBy(*by, _BLOCK).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = both.groupBy(*by, _BLOCK).agg(*[F.sum(v).alias(v) for v in values]).select(
+        *by, _BLOCK, *[F.sum(v).over(earlier).alias(f"_before_{v}") for v in values])
+    inner = both.select(*[c for c in both.columns if c not in values], *[F.sum(v).over(within).alias(v) for v in values])
+    totals = [(F.coalesce(v, F.lit(0)) + F.coalesce(f"_before_{v}", F.lit(0))).alias(v) for v in values]
+    return inner.where("_point").join(blocks, [*by, _BLOCK]).select(*points.columns, *totals)

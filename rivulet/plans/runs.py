@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import capture_pair
 from rivulet.functions.time import MICROS_PER_SECOND, utc_date
 from rivulet.operators.intervals import load_by_block
+from rivulet.operators.ordered import totals_before
 from rivulet.operators.rows import choose_branch
+from rivulet.plans import access
 from rivulet.sources.tables import read_table, table_path, upsert_latest, work_dir
 from rivulet.streaming.ingest import ingest_run_events
 
@@ -84,22 +86,79 @@ def run_first_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs with a run-level start and outcome: times, outcome and duration."""
+    """Runs with a run-level start and outcome: times, outcome and duration; ``start_job`` is the job that the first start names."""
     e = deliveries(spark, data_dir).where(F.col("step").isNull() & F.col("ts").isNotNull())
     outcome = F.col("status").isin("success", "failure")
     g = e.groupBy("run_id").agg(
         F.max("job").alias("job"), F.max("runner").alias("runner"),
         F.min(F.when(F.col("status") == "start", F.col("ts"))).alias("started_at"),
+        F.min(F.when(F.col("status") == "start", F.struct("ts", "job"))).alias("first"),
         F.max(F.when(outcome, F.struct("ts", "status"))).alias("last"),
     )
     g = g.where(F.col("started_at").isNotNull() & F.col("last").isNotNull())
     dur = (F.unix_micros(F.col("last.ts")) - F.unix_micros("started_at")) / F.lit(1e6)
     return g.select("run_id", "job", "runner", "started_at", F.col("last.ts").alias("ended_at"),
-                    F.col("last.status").alias("outcome"), dur.alias("duration_s"))
+                    F.col("last.status").alias("outcome"), dur.alias("duration_s"), F.col("first.job").alias("start_job"))
 
 
 def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finished_runs(spark, data_dir)
+    return finished_runs(spark, data_dir).drop("start_job")
+
+
+def overtime(runs: DataFrame) -> DataFrame:
+    """Finished runs that took longer than their job's average so far, with that average and its number of runs.
+
+    The average counts the successful runs of the job that had ended when this
+    one started, so runs that come later never change an alert.
+    """
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    runs = runs.withColumn("took", end - start)
+    done = runs.where(F.col("outcome") == "success").select(
+        "job", end.alias("at"), F.lit(1).cast("long").alias("earlier_runs"), F.col("took").alias("total"))
+    # a run that ended at this start counts, so the totals are those before the next microsecond
+    seen = totals_before(runs.withColumn("at", start + 1), done, ["job"], "at", ["earlier_runs", "total"], 3600 * MICROS_PER_SECOND)
+    own = (F.col("outcome") == "success") & (F.col("took") <= 0)  # it ended by its own start, but never counts for itself
+    seen = seen.withColumn("earlier_runs", F.col("earlier_runs") - own.cast("int")).withColumn(
+        "total", F.col("total") - F.when(own, F.col("took")).otherwise(0)).where("earlier_runs > 0")
+    longer = F.col("took").cast("decimal(19,0)") * F.col("earlier_runs") > F.col("total")
+    return seen.where(longer).withColumn("average_s", F.col("total") / F.col("earlier_runs") / F.lit(1e6))
+
+
+def run_overtime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each finished run that took longer than its job's successful runs before it did on average."""
+    late = overtime(finished_runs(spark, data_dir).withColumn("job", F.col("start_job")))
+    return late.select("run_id", "job", "started_at", "outcome", "duration_s", "average_s", "earlier_runs")
+
+
+IMPACT_SECONDS = 5 * 60
+
+
+def web_errors_around(runs: DataFrame, requests: DataFrame, seconds: int = IMPACT_SECONDS) -> DataFrame:
+    """Requests and server errors in the ``seconds`` before each run started and after it ended.
+
+    Requests are summed per instant first, and a span's count is the difference
+    of two running totals, so no run is ever paired with the requests around it.
+    Runs without any request on either side are left out.
+    """
+    span = seconds * MICROS_PER_SECOND
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    edges = F.array(*[F.struct(at.alias("at"), F.lit(before).alias("before"), F.lit(after).alias("after")) for at, before, after in (
+        (start - span, -1, 0), (start, 1, 0), (end, 0, -1), (end + span, 0, 1))])
+    edges = runs.select("run_id", "job", "outcome", F.inline(edges))
+    error = F.col("status").between(500, 599)
+    traffic = requests.groupBy(F.unix_micros("ts").alias("at")).agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(error, 1)).alias("errors"))
+    totals = totals_before(edges, traffic, [], "at", ["requests", "errors"], 3600 * MICROS_PER_SECOND)
+    counts = totals.groupBy("run_id", "job", "outcome").agg(
+        *[F.sum(F.col(side) * F.col(what)).alias(f"{what}_{side}") for side in ("before", "after") for what in ("requests", "errors")])
+    return counts.where("requests_before > 0 OR requests_after > 0")
+
+
+def run_web_error_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the share of server errors on the web rose from before a job run to after it."""
+    runs = finished_runs(spark, data_dir).withColumn("job", F.col("start_job"))
+    around = web_errors_around(runs, access.requests(spark, data_dir))
+    rate = {side: F.try_divide(f"errors_{side}", f"requests_{side}") for side in ("before", "after")}
+    return around.withColumn("error_rate_change", rate["after"] - rate["before"])
 
 
 def runner_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ and non-ASCII characters are kept unless a job says otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ from rivulet.functions.time import floor_time
 from rivulet.operators.rows import top_n_per_group
 from rivulet.operators.sketches import approx_distinct
 from rivulet.operators.windows import tumbling_aggregate
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, table_path, work_dir
+from rivulet.sources.text_index import TextIndex
+from rivulet.streaming.ingest import index_sentences
 
 SUFFIX = "!!!"
+SEARCHES = ("river stone", "Café lantern", "harbor tide glacier")
 
 
 def sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +75,11 @@ def top_words_per_minute(spark: SparkSession, data_dir: str, n: int = 3) -> Data
 def word_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     w = sentences(spark, data_dir).select("ts", F.explode(words(F.col("sentence"))).alias("word"))
     return approx_distinct(w, [floor_time(F.col("ts"), 3600).alias("hour_start")], "word", "est_words")
+
+
+def sentence_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES, n: int = 10) -> DataFrame:
+    """Index the sentences as a stream and return the ``n`` most relevant ones for each search."""
+    folder = work_dir(spark, "sentence-index")
+    index = TextIndex(spark, f"{folder}/index")
+    index_sentences(spark, table_path(data_dir, "sentences"), index, f"{folder}/checkpoint", sentences(spark, data_dir).schema)
+    return index.search(searches, n).withColumnRenamed("id", "sentence_id")

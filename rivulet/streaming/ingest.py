@@ -7,6 +7,7 @@
 * ``temperature_outbox``: the temperature queue to rule firings with one
   trigger request each (stable request id) and a quarantine of bad bodies.
 * ``word_counts``: closed 10 s word-count windows written as JSON lines.
+* ``index_sentences``: new sentences into a full-text index.
 
 Repeated deliveries are removed by record identity, however late they come,
 and every output folder is written by a sink that commits a micro-batch once,
@@ -23,6 +24,7 @@ from rivulet.operators.rules import TEMPERATURE_RULES, fire_rules
 from rivulet.sources.access_log import parse_access_lines
 from rivulet.sources.outbox import request_id
 from rivulet.sources.tables import stream_source
+from rivulet.sources.text_index import TextIndex
 from rivulet.streaming.control import run_available
 from rivulet.streaming.seen import SeenNumbers
 
@@ -121,6 +123,19 @@ def word_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                   .outputMode("append"), out_dir)
 
 
+def index_sentences(spark: SparkSession, source: str, index: TextIndex, checkpoint: str, schema: StructType,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Add the sentences that are new since the last run to ``index``; a sentence that comes again isn't added twice."""
+    seen = SeenNumbers(spark, f"{checkpoint}/seen", "sentence_id")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        new = seen.unseen(batch, batch_id)
+        index.add(new.select(F.col("sentence_id").alias("id"), F.col("sentence").alias("text")), batch_id)
+
+    run_available(_stream(spark, source, schema, max_files_per_trigger).writeStream.foreachBatch(run)
+                  .option("checkpointLocation", checkpoint))
+
+
 def close_sentences(spark: SparkSession, source_dir: str, schema: StructType) -> None:
     """End a sentence stream: one marker sentence far in the future moves the watermark past every window."""
     from rivulet.streaming.control import close_input

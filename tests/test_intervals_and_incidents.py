@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.intervals import load_by_block
 from rivulet.operators.rows import rank_within
 from rivulet.plans.access import error_incidents
+from rivulet.plans.runs import overtime, web_errors_around
 from rivulet.sources.outbox import RESPONSE_SCHEMA, TrialEndpoint, accepted, deliver_pending
 
 
@@ -71,3 +72,36 @@ def test_refused_requests_are_sent_again_by_later_runs(spark, scratch):
     answers = spark.read.schema(RESPONSE_SCHEMA).parquet(f"{ledger}/v=*")
     assert {r["request_id"]: r["count"] for r in answers.groupBy("request_id").count().collect()} == {f"r{i}": 3 for i in range(5)}
     assert accepted(answers).count() == 5
+
+
+def test_overtime_alerts_match_brute_force(spark):
+    pick = random.Random(4)
+    runs = []
+    for i in range(300):  # some runs end as they start or, by clocks that differ, before
+        start = pick.randrange(20_000)
+        runs.append((i, pick.choice("aab"), start, start + pick.choice([-5, 0, 10, 10, 60, 900]), pick.choice(["success", "success", "failure"])))
+    want = {}
+    for i, job, start, end, _ in runs:
+        past = [e - s for j, k, s, e, o in runs if k == job and o == "success" and e <= start and j != i]
+        if past and (end - start) * len(past) > sum(past):
+            want[i] = (len(past), round(sum(past) / len(past), 6))
+    df = spark.createDataFrame(runs, "run_id long, job string, s long, e long, outcome string").withColumns(
+        {"started_at": F.timestamp_seconds("s"), "ended_at": F.timestamp_seconds("e")})
+    assert {r["run_id"]: (r["earlier_runs"], round(r["average_s"], 6)) for r in overtime(df).collect()} == want
+
+
+def test_web_errors_around_runs_match_brute_force(spark):
+    pick = random.Random(6)
+    hits = [(pick.randrange(9_000), pick.choice([200, 500, 599, 600])) for _ in range(400)] + [(20_000, 500)] * 3
+    runs = [(i, start := pick.randrange(9_000), start + pick.choice([0, 50, 4_000])) for i in range(80)]
+    runs += [(100, 20_000, 20_000), (101, 20_300, 20_400), (102, 19_000, 19_700), (103, 50_000, 50_001)]
+    want = {}
+    for i, start, end in runs:
+        sides = [[s for t, s in hits if a <= t < b] for a, b in ((start - 300, start), (end, end + 300))]
+        if any(sides):
+            want[i] = [n for side in sides for n in (len(side), sum(500 <= s < 600 for s in side))]
+    df = spark.createDataFrame(runs, "run_id long, s long, e long").select(
+        "run_id", F.lit("j").alias("job"), F.lit("success").alias("outcome"), F.timestamp_seconds("s").alias("started_at"), F.timestamp_seconds("e").alias("ended_at"))
+    requests = spark.createDataFrame(hits, "s long, status int").withColumn("ts", F.timestamp_seconds("s"))
+    got = web_errors_around(df, requests).collect()
+    assert {r["run_id"]: [r[c] for c in ("requests_before", "errors_before", "requests_after", "errors_after")] for r in got} == want
