@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rivulet.llm.common import free_names, if_small, saved
+from rivulet.llm.common import SMALL_ROWS, free_names, if_small, saved
 from rivulet.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -43,36 +43,43 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
         F.xxhash64("words").alias("hash"), "words", F.size("words").alias("length"), "items")
 
 
-def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def _hits(docs: DataFrame, windows: DataFrame, copied_rows: int) -> DataFrame:
     """Verified windows in the documents, and one row without a window for every document.
 
-    ``docs`` has ``row``, ``doc_id``, ``text`` and its ``words``.  Returns ``row``, ``doc_id``, ``text_hash``,
-    ``n_words``, ``at`` (0-based word position of the window), ``length`` and ``items``.
+    ``docs`` has ``row``, ``doc_id`` and ``text``.  Returns ``row``, ``doc_id``, ``text_hash``, ``n_words``, ``at``
+    (0-based word position of the window), ``length`` and ``items``.
     """
     lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())  # at most ``size`` values
     lengths = lengths or [WINDOW_WORDS]
     kinds, n_kinds = F.array(*[F.lit(n) for n in lengths]), len(lengths)
     own = F.lit(0).cast("long")
-    wanted = if_small(saved(windows.select("hash").union(docs.sparkSession.range(1).select(own)).distinct(), "window-hashes"))
+    wanted = saved(windows.select("hash").union(docs.sparkSession.range(1).select(own)).distinct(), "window-hashes")
     # Entry i is the window of length kinds[i % n_kinds] at word i / n_kinds; a window that the text's
     # end cuts short is simply a shorter one.  The entry after the last stands for the document.
     at = F.col("_i") if n_kinds == 1 else F.expr(f"_i div {n_kinds}").cast("int")
     length = F.lit(lengths[0]) if n_kinds == 1 else F.element_at(kinds, F.col("_i") % n_kinds + 1)
     last = F.size("words") * n_kinds
-    found = (
-        docs.select("row", "doc_id", "text", "words", F.explode(F.sequence(F.lit(0), last)).alias("_i"))
-        .withColumn("hash", F.when(F.col("_i") < last, F.xxhash64(F.slice("words", at + 1, length))).otherwise(own))
-        .join(wanted, "hash")
-        .select("row", "doc_id", F.xxhash64("text").alias("text_hash"), F.size("words").cast("long").alias("n_words"),
-                at.alias("at"), F.when(F.col("_i") < last, F.slice("words", at + 1, length)).alias("_window"),
-                F.when(F.col("_i") < last, F.col("hash")).alias("hash"))
-    )
+    window_hash = F.when(F.col("_i") < last, F.xxhash64(F.slice("words", at + 1, length))).otherwise(own)
+    words, text_hash = normal_words(F.col("text")).alias("words"), F.xxhash64("text").alias("text_hash")
+    if wanted.count() <= copied_rows:
+        entries = docs.select("*", words).select("*", F.explode(F.sequence(F.lit(0), last)).alias("_i")).withColumn(
+            "hash", window_hash).join(F.broadcast(wanted), "hash").withColumn("text_hash", text_hash)
+    else:
+        # Only hashes and positions meet the benchmark's hashes; the texts then move once, to the positions found in them.
+        places = docs.select(text_hash, words).select("text_hash", "words", F.explode(F.sequence(F.lit(0), last)).alias("_i")).where(
+            F.col("_i") < last).select("text_hash", "_i", window_hash.alias("hash")).join(wanted, "hash").groupBy("text_hash").agg(
+            F.collect_set("_i").alias("_places"))
+        entries = docs.select("*", text_hash).join(places, "text_hash", "left").select("*", words).select(
+            "*", F.explode(F.array_append(F.coalesce("_places", F.array().cast("array<int>")), last)).alias("_i")).withColumn("hash", window_hash)
+    found = entries.select(
+        "row", "doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), at.alias("at"),
+        F.when(F.col("_i") < last, F.slice("words", at + 1, length)).alias("_window"), F.when(F.col("_i") < last, F.col("hash")).alias("hash"))
     known = windows.select("hash", F.col("words").alias("_words"), "length", "items")
     return found.join(known, "hash", "left").where(F.col("hash").isNull() | (F.col("_window") == F.col("_words"))).select(
         "row", "doc_id", "text_hash", "n_words", "at", "length", "items")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, copied_rows: int = SMALL_ROWS) -> DataFrame:
     """How much of every document is benchmark text.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
@@ -80,11 +87,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     ``n_words``, ``n_hit`` (words inside any window), ``items`` (sorted ids)
     and ``spans`` (``first`` and ``end`` word of every run of hit words).
     Null and empty texts have no words and no hits; repeated rows are
-    reported one by one.
+    reported one by one.  A benchmark of more than ``copied_rows`` windows is
+    not copied to every task but joined by its hashes, with the same result.
     """
     windows = saved(benchmark_windows(benchmark, size), "benchmark-windows")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", normal_words(F.col("text")).alias("words"))
-    hits = _hits(rows, windows)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    hits = _hits(rows, windows, copied_rows)
     keep = ["row", "doc_id", "text_hash", "n_words"]
     order = Window.partitionBy(*keep).orderBy(F.col("at"))
     end = F.col("at") + F.col("length")

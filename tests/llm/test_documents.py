@@ -196,6 +196,8 @@ def test_benchmark_windows_match_brute_force(spark, docs, texts):
         want.append((t[0], len(w), len(hit), tuple(sorted(found))))
     report = decontamination.contamination(docs, bench)
     assert Counter((r["doc_id"], r["n_words"], r["n_hit"], tuple(r["items"])) for r in report.collect()) == Counter(want)
+    joined = decontamination.contamination(docs, bench, copied_rows=0)  # as with a benchmark too large to be copied
+    assert Counter(map(str, joined.collect())) == Counter(map(str, report.collect()))
     clean = decontamination.decontaminate(docs, bench)
     assert clean.columns == docs.columns and clean.count() == sum(w[2] == 0 for w in want)
     cut = decontamination.decontaminate(docs, bench, remove="spans")
