@@ -117,7 +117,9 @@ def access_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSI
 
     Sessions are found hour by hour, so a busy client is spread over many tasks.
     """
-    r = requests(spark, data_dir).select("client_ip", "ts", path_of(F.col("target")).alias("path"))
+    table = work_dir(spark, "session-requests")  # read several times below; the log is parsed once
+    requests(spark, data_dir).select("client_ip", "ts", path_of(F.col("target")).alias("path")).write.parquet(table)
+    r = spark.read.parquet(table)
     r = r.withColumn("ts_us", F.unix_micros("ts"))
     block = F.floor(F.col("ts_us") / F.lit(3600 * MICROS_PER_SECOND))
     sess = session_starts(r, ["client_ip"], "ts_us", gap_seconds * MICROS_PER_SECOND, block, "session_us")
