@@ -23,6 +23,8 @@ from rivulet.sources.topics import consume
 NOTES_TOPIC = "device-notes"
 RECORD_KEY = ["topic", "partition", "offset"]
 OFFSET_BLOCK = 100_000
+# Records that one task compares when it looks for retries; each takes up to about a kilobyte.
+RECORDS_PER_TASK = 250_000
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +210,23 @@ def device_note_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return note_spans(note_history_table(spark, table).read())
 
 
+def spread_retries(log: DataFrame) -> DataFrame:
+    """The columns that tell retries, with all copies and retries of a record in one task.
+
+    The number of tasks follows the number of records, so that a longer log
+    takes more tasks and not more memory.  Payloads of 64 bytes or more are
+    compared by their SHA-256, in 64 digits, which no shorter payload equals.
+    """
+    payload = F.when(F.octet_length("value") < 64, F.col("value")).otherwise(F.sha2("value", 256).cast("binary"))
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, -(-log.count() // RECORDS_PER_TASK))
+    same = ["topic", "partition", "key", "value", "timestamp"]
+    return log.select(*RECORD_KEY, "key", payload.alias("value"), "timestamp").repartition(tasks, *same)
+
+
 def topic_producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records equal in topic, partition, key, value and time at different offsets."""
-    # copies and retries share topic, partition and time, so one shuffle serves both steps
-    r = drop_copies(records(spark, data_dir).select(*RECORD_KEY, "key", "value", "timestamp").repartition(
-        "topic", "partition", "timestamp"))
+    # one shuffle serves both steps
+    r = drop_copies(spread_retries(records(spark, data_dir)))
     g = r.groupBy("topic", "partition", "key", "value", "timestamp").agg(
         F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") >= 2).select("topic", "partition", "first_offset", "copies",

@@ -1,9 +1,11 @@
 """Inputs that real exports bring sooner or later: broken payloads, very long fields, late rows, failed requests."""
 
 import zlib
+from datetime import datetime
+from hashlib import sha256
 
 from rivulet.functions.decode import with_json_fields, with_json_int
-from rivulet.plans import sensors
+from rivulet.plans import sensors, topics
 from rivulet.sources.access_log import parse_access_lines
 from rivulet.sources.outbox import deliver, pending
 from rivulet.sources.tables import read_table
@@ -63,3 +65,16 @@ def test_temperature_streams_keep_late_messages(spark, sf001, scratch):
     assert not diff(rows(spark.read.parquet(box).select(*want.columns)), rows(want))
     want = sensors.sensor_latest_temperature(spark, sf001)
     assert not diff(rows(sensors.held_temperatures(spark, table)), rows(want))
+
+
+def test_a_longer_log_takes_more_tasks_to_find_retries(spark, scratch, monkeypatch):
+    long = b"x" * 3000
+    sent = [(b"k", long), (b"k", long + b"y"), (b"k", None), (None, b"v"), (b"k", b""), (b"k", sha256(long).hexdigest().encode())]
+    made_up = [("t", 0, i, *sent[i % 6], datetime(2026, 3, 2, 8, i // 12)) for i in range(600)]
+    log = spark.createDataFrame(made_up + made_up[:50], "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+    log.write.parquet(f"{scratch}/topic_records.parquet")
+    monkeypatch.setattr(topics, "RECORDS_PER_TASK", 50)
+    assert topics.spread_retries(topics.records(spark, scratch)).rdd.getNumPartitions() == 13
+    got = topics.topic_producer_retries(spark, scratch).collect()
+    assert sorted(r["first_offset"] for r in got) == [i for i in range(600) if i % 12 < 6]
+    assert {r["copies"] for r in got} == {2}
