@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,18 @@ def run_available(writer: DataStreamWriter, path: str | None = None) -> Streamin
     return q
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Streams that start for the first time within this context spread their state over ``n`` partitions."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, n)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def close_input(spark: SparkSession, source_dir: str, marker: DataFrame, name: str = "end-of-input") -> None:
     """Mark the end of a file source by appending ``marker`` rows as their own file.
 

@@ -1,12 +1,14 @@
 """Streaming jobs: increments, stops and restarts give the batch result, each row once."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from rivulet.plans import access, numbers, runs, sensors, topics, words
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import consume
 from rivulet.streaming import ingest
-from rivulet.streaming.ticks import finish_dual_time_join, run_dual_time_join
+from rivulet.streaming.ticks import JOIN_PARTITIONS, finish_dual_time_join, run_dual_time_join
 from tests.compare import diff, norm
 
 
@@ -122,3 +124,16 @@ def test_bounded_dedupe_horizon_keeps_every_record_of_an_ordered_log(spark, sf00
     consume(spark, src, table, f"{scratch}/ck", dedupe_within="1 day")
     got = spark.read.parquet(table).select(*topics.topic_consume_resume(spark, sf001).columns)
     assert not diff(rows(got), rows(topics.topic_consume_resume(spark, sf001)))
+
+
+def test_tick_stream_keeps_sums_and_not_ticks(spark, scratch):
+    src, out, ck = f"{scratch}/ticks", f"{scratch}/pairs", f"{scratch}/ck"
+    t = spark.range(6000).selectExpr("concat('s', id % 3) AS spout", "id div 3 AS seq", "20 AS operation", "1772438400000 + id AS timestamp",
+                                     "timestamp_millis(1772438400000 + id) AS arrival")
+    for k in (2, 3):  # the second increment repeats the first
+        t.where(F.col("seq") < 500 * (k + 1)).write.parquet(f"{src}/increment-{k}")
+        run_dual_time_join(spark, src, out, ck)
+    sums = spark.read.option("recursiveFileLookup", "true").parquet(f"{ck}/sums")
+    assert sums.agg(F.sum("total")).first()[0] == 6000 * 20 and sums.count() <= 6 * 2 * 2
+    # the join's state has its own number of partitions, and the session keeps its own
+    assert len(list(Path(f"{ck}/pairs/state/0").glob("[0-9]*"))) == JOIN_PARTITIONS != int(spark.conf.get("spark.sql.shuffle.partitions"))
